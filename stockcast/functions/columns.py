@@ -122,11 +122,11 @@ def parse_us_date(text: Column) -> Column:
     day = F.regexp_extract(t, _US_DATE_TEXT, 2)
     year = F.regexp_extract(t, _US_DATE_TEXT, 3)
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(t.rlike(_US_DATE_TEXT), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_US_DATE_TEXT), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def date_in_name(name: str | Column) -> Column:
     """The yyyy-MM-dd date written in an export file name, or NULL."""
     c = F.col(name) if isinstance(name, str) else name
     found = F.regexp_extract(c, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(found != "", F.try_to_date(found, F.lit("yyyy-MM-dd")))
+    return F.when(found != "", F.try_to_date(found, "yyyy-MM-dd"))

@@ -100,8 +100,15 @@ def demand_matrix(parts: DataFrame, movements: DataFrame, cfg: ForecastConfig,
     sees one row per part.  Movements whose id matches no master part
     exactly - other case, trailing blank - drop out at the join.
     """
-    cols = sale_columns(cfg, prefix)
     totals = yearly_columns(movements.where(eligible_part("part_id", cfg)), cfg, prefix)
-    matrix = eligible_parts(parts, cfg).join(totals, "part_id", "left")
+    return matrix_from_totals(parts, totals, cfg, prefix)
+
+
+def matrix_from_totals(parts: DataFrame, totals: DataFrame, cfg: ForecastConfig,
+                       prefix: str = "sale_") -> DataFrame:
+    """``demand_matrix`` from yearly totals already in wide form (one row per
+    part_id with ``<prefix><year>`` columns)."""
+    cols = sale_columns(cfg, prefix)
+    matrix = eligible_parts(parts, cfg).join(totals.select("part_id", *cols), "part_id", "left")
     matrix = zero_fill(matrix, cols)
     return matrix.withColumn("active", any_nonzero(cols))

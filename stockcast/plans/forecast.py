@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.operators.demand import (annual_totals, demand_matrix as build_matrix, eligible_parts,
-                                        records, sale_columns, stock_movements as distinct_movements,
+                                        matrix_from_totals, records, sale_columns, stock_movements as distinct_movements,
                                         zero_fill)
 from stockcast.functions.columns import eligible_part, year_window
 from stockcast.operators.stock import attach_stock, available_quantity_col, days_of_cover_col
@@ -43,9 +43,19 @@ def forecast_from_movements(parts: DataFrame, movements: DataFrame, on_hand: Dat
     reused and adaptive execution broadcasts a side only when its measured
     size allows.
     """
+    return forecast_from_matrix(build_matrix(parts, movements, cfg), on_hand, cfg)
+
+
+def forecast_from_totals(parts: DataFrame, totals: DataFrame, on_hand: DataFrame,
+                         cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The forecast from yearly demand totals already in wide form, such as
+    those kept current by a streaming aggregation."""
+    return forecast_from_matrix(matrix_from_totals(parts, totals, cfg), on_hand, cfg)
+
+
+def forecast_from_matrix(matrix: DataFrame, on_hand: DataFrame, cfg: ForecastConfig) -> DataFrame:
     sales = sale_columns(cfg)
-    active = build_matrix(parts, movements, cfg).where("active")
-    fitted = with_trend(active, sales, cfg)
+    fitted = with_trend(matrix.where("active"), sales, cfg)
     stocked = attach_stock(fitted, on_hand)
     return stocked.select(
         "part_id", "description", "quantity",

@@ -9,6 +9,7 @@ streaming checkpoints.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job, under the shared checkpoint
-    folder.  Raises when the session names none, because a machine-local
-    folder is not visible to the executors of a cluster."""
+    folder.
+
+    With a local master the driver is the only machine, so a fresh temporary
+    folder serves when no checkpoint folder is named.  On a cluster the
+    session must name one, because a machine-local folder is not visible to
+    the executors.
+    """
     root = checkpoint_root(spark)
     if not root:
+        if spark.sparkContext.master.startswith("local"):
+            return tempfile.mkdtemp(prefix=f"{name}-")
         raise RuntimeError(
             "no shared working folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder every executor can reach")
