@@ -283,3 +283,167 @@ def receipt_demand_balance(spark: SparkSession, root: str, cfg: ForecastConfig =
                       (F.col("received_5y") - F.col("demand_5y")).alias("balance"),
                       F.try_divide(F.col("received_5y").cast("double"),
                                    F.col("demand_5y").cast("double")).alias("cover_ratio"))
+
+
+# --- reference SQL -----------------------------------------------------------
+# Standard SQL (DuckDB dialect) over the stored tables registered as views
+# under their own names.  Written in the application's original shape - one
+# left join per year - so that tests compare two independent formulations.
+
+# Test and internal part prefixes, excluded in any case.
+EXCLUDED_PREFIX_SQL = ("(lower(p.part_id) LIKE 'tst%' OR lower(p.part_id) LIKE 'lbl%' OR "
+                       "lower(p.part_id) LIKE 'lrs%' OR lower(p.part_id) LIKE 'brp%' OR "
+                       "lower(p.part_id) LIKE 'cyl%' OR lower(p.part_id) LIKE 'iss%')")
+
+RECORD_LIST_SQL = ("part_id, txn_type, status, closes, txn_date, original_qty, remaining_qty, actual_cost, "
+                   "inventory_cost, unit_price, cumulative_cost, comment")
+
+DISTINCT_MOVEMENTS_SQL = (f"SELECT {RECORD_LIST_SQL} FROM ic_issues UNION "
+                          f"SELECT {RECORD_LIST_SQL} FROM ic_adjustments")
+
+
+def _forecast_ctes(source_sql: str) -> str:
+    years = range(2017, 2022)
+    sales = ", ".join(f"CAST(coalesce(d{y}.q, 0) AS BIGINT) AS sale_{y}" for y in years)
+    joins = "\n".join(f"  LEFT JOIN yearly d{y} ON d{y}.part_id = p.part_id AND d{y}.y = {y}" for y in years)
+    nonzero = " OR ".join(f"sale_{y} <> 0" for y in years)
+    h = [f"CAST(sale_{y} AS HUGEINT)" for y in years]
+    sy = " + ".join(h)
+    sxy = " + ".join(f"{k} * {v}" for k, v in enumerate(h, start=1))
+    sy2 = " + ".join(f"{v} * {v}" for v in h)
+    return f"""
+yearly AS (
+  SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q
+  FROM ({source_sql}) s
+  WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31'
+  GROUP BY part_id, year(txn_date)),
+matrix AS (
+  SELECT p.part_id, p.description, p.vendor_id, p.vendor_name, {sales}
+  FROM ic_parts p
+{joins}
+  WHERE NOT {EXCLUDED_PREFIX_SQL}),
+active AS (SELECT * FROM matrix WHERE {nonzero}),
+moments AS (SELECT *, {sy} AS sy, {sxy} AS sxy, {sy2} AS sy2 FROM active),
+fit AS (SELECT *, 5 * sxy - 15 * sy AS b, 5 * sy2 - sy * sy AS c FROM moments),
+stats AS (
+  SELECT *, CAST(b AS DOUBLE) / 50 AS slope,
+         greatest(0.0, CAST(50 * c - b * b AS DOUBLE) / 250) AS sse,
+         CAST(c AS DOUBLE) / 5 AS sst
+  FROM fit),
+stats2 AS (
+  SELECT *, (CAST(sy AS DOUBLE) - slope * 15) / 5 AS intercept, sqrt(sse / 30) AS se,
+         CASE WHEN c = 0 THEN NULL ELSE CAST((20000 * b * b + 50 * c) // (100 * c) AS DOUBLE) / 10000 END AS r2,
+         round(CAST(sy AS DOUBLE) / 5, 2) AS avg_annual_sale
+  FROM stats),
+bounds AS (
+  SELECT *, round(se, 2) AS std_error,
+         round(6 * (slope + 0.978 * se) + intercept, 2) AS up_annual,
+         round(6 * (slope - 0.978 * se) + intercept, 2) AS low_annual,
+         round(avg_annual_sale + 1.638 * se, 2) AS up_avg,
+         round(avg_annual_sale - 1.638 * se, 2) AS low_avg
+  FROM stats2),
+stocked AS (
+  SELECT b.*, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity
+  FROM bounds b LEFT JOIN ic_on_hand o ON o.part_id = b.part_id),
+covered AS (
+  SELECT *,
+         CASE WHEN up_annual = 0 THEN NULL ELSE round(quantity / (up_annual / 365), 0) END AS up_days_remaining,
+         CASE WHEN low_annual = 0 THEN NULL ELSE round(quantity / (low_annual / 365), 0) END AS low_days_remaining
+  FROM stocked)"""
+
+
+FORECAST_SELECT_SQL = ("part_id, description, quantity, up_days_remaining, low_days_remaining, avg_annual_sale, "
+                       "up_annual, low_annual, up_avg, low_avg, sale_2017, sale_2018, sale_2019, sale_2020, "
+                       "sale_2021, slope, intercept, r2, std_error")
+
+STOCK_MOVEMENTS_SQL = DISTINCT_MOVEMENTS_SQL
+
+ANNUAL_DEMAND_SQL = f"""
+SELECT part_id, CAST(year(txn_date) AS INTEGER) AS year, CAST(sum(original_qty) AS BIGINT) AS demand,
+       count(*) AS movements
+FROM ({DISTINCT_MOVEMENTS_SQL}) m
+WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31'
+GROUP BY part_id, year(txn_date)"""
+
+ANNUAL_DEMAND_ISSUES_SQL = """
+SELECT part_id, CAST(year(txn_date) AS INTEGER) AS year, CAST(sum(original_qty) AS BIGINT) AS demand,
+       count(*) AS movements
+FROM ic_issues
+WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31'
+GROUP BY part_id, year(txn_date)"""
+
+DEMAND_MATRIX_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT part_id, sale_2017, sale_2018, sale_2019, sale_2020, sale_2021,
+       (sale_2017 <> 0 OR sale_2018 <> 0 OR sale_2019 <> 0 OR sale_2020 <> 0 OR sale_2021 <> 0) AS active
+FROM matrix"""
+
+PART_FILTER_AUDIT_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT p.part_id,
+       CASE WHEN {EXCLUDED_PREFIX_SQL} THEN 'excluded_prefix'
+            WHEN a.part_id IS NULL THEN 'inactive' ELSE 'kept' END AS status
+FROM ic_parts p LEFT JOIN active a ON a.part_id = p.part_id"""
+
+TREND_FIT_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT part_id, sale_2017, sale_2018, sale_2019, sale_2020, sale_2021, slope, intercept, sse, sst, r2, std_error
+FROM bounds"""
+
+DEMAND_BOUNDS_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT part_id, avg_annual_sale, up_annual, low_annual, up_avg, low_avg FROM bounds"""
+
+DAYS_OF_COVER_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT part_id, quantity, up_annual, low_annual, up_days_remaining, low_days_remaining FROM covered"""
+
+STOCK_FORECAST_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT {FORECAST_SELECT_SQL} FROM covered"""
+
+STOCK_FORECAST_ISSUES_ONLY_SQL = f"""WITH {_forecast_ctes("SELECT * FROM ic_issues")}
+SELECT {FORECAST_SELECT_SQL} FROM covered"""
+
+AVAILABLE_QUANTITY_SQL = """
+SELECT o.part_id, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity,
+       EXISTS (SELECT 1 FROM ic_parts p WHERE p.part_id = o.part_id) AS in_master
+FROM ic_on_hand o"""
+
+STOCKOUT_RISK_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT part_id, quantity, up_annual, up_days_remaining, low_days_remaining FROM covered
+WHERE (up_days_remaining IS NOT NULL AND up_days_remaining BETWEEN 0 AND 60)
+   OR (quantity <= 0 AND up_annual > 0)"""
+
+TOP_DEMAND_PARTS_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+SELECT CAST(row_number() OVER (ORDER BY total DESC, part_id) AS INTEGER) AS rank, part_id, total, quantity,
+       low_days_remaining
+FROM (SELECT *, sale_2017 + sale_2018 + sale_2019 + sale_2020 + sale_2021 AS total FROM covered) t
+QUALIFY rank <= 100"""
+
+RECEIPT_DEMAND_BALANCE_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)},
+rc AS (SELECT part_id, sum(original_qty) AS r FROM ic_receipts
+       WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31' GROUP BY part_id)
+SELECT a.part_id, a.sale_2017 + a.sale_2018 + a.sale_2019 + a.sale_2020 + a.sale_2021 AS demand_5y,
+       CAST(coalesce(rc.r, 0) AS BIGINT) AS received_5y,
+       CAST(coalesce(rc.r, 0) AS BIGINT) - (a.sale_2017 + a.sale_2018 + a.sale_2019 + a.sale_2020 + a.sale_2021)
+         AS balance,
+       CAST(coalesce(rc.r, 0) AS DOUBLE)
+         / nullif(a.sale_2017 + a.sale_2018 + a.sale_2019 + a.sale_2020 + a.sale_2021, 0) AS cover_ratio
+FROM active a LEFT JOIN rc ON rc.part_id = a.part_id"""
+
+DEAD_STOCK_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)},
+last_move AS (SELECT part_id, max(txn_date) AS last_movement FROM ({DISTINCT_MOVEMENTS_SQL}) m GROUP BY part_id)
+SELECT m.part_id, o.on_hand_qty, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity, l.last_movement
+FROM matrix m JOIN ic_on_hand o ON o.part_id = m.part_id
+LEFT JOIN last_move l ON l.part_id = m.part_id
+WHERE NOT (m.sale_2017 <> 0 OR m.sale_2018 <> 0 OR m.sale_2019 <> 0 OR m.sale_2020 <> 0 OR m.sale_2021 <> 0)
+  AND o.on_hand_qty > 0"""
+
+DEMAND_DEFINITION_DIFF_SQL = f"""
+WITH u AS (SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q FROM ({DISTINCT_MOVEMENTS_SQL}) m
+           WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31' GROUP BY 1, 2),
+i AS (SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q FROM ic_issues
+      WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31' GROUP BY 1, 2),
+k AS (SELECT part_id, y FROM u UNION SELECT part_id, y FROM i)
+SELECT k.part_id, CAST(k.y AS INTEGER) AS year, CAST(coalesce(u.q, 0) AS BIGINT) AS union_qty,
+       CAST(coalesce(i.q, 0) AS BIGINT) AS issues_qty,
+       CAST(coalesce(u.q, 0) - coalesce(i.q, 0) AS BIGINT) AS diff
+FROM k JOIN ic_parts p ON p.part_id = k.part_id
+LEFT JOIN u ON u.part_id = k.part_id AND u.y = k.y
+LEFT JOIN i ON i.part_id = k.part_id AND i.y = k.y
+WHERE NOT {EXCLUDED_PREFIX_SQL} AND (coalesce(u.q, 0) <> 0 OR coalesce(i.q, 0) <> 0)"""

@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.columns import starts_with_ignore_case
-from stockcast.operators.demand import demand_matrix, sale_columns
+from stockcast.operators.demand import annual_totals, demand_matrix, sale_columns
 from stockcast.operators.receipts import receipt_profile as build_receipt_profile
 from stockcast.operators.service import service_stats as build_service_stats
 from stockcast.operators.stock import attach_stock, days_of_cover_col
 from stockcast.operators.trend import with_trend
 from stockcast.sources.tables import Inventory
 
-REPORT_COLUMNS = ["part_id", "description", "quantity", "avg_annual_sale", "sale_2021", "sale_2020",
-                  "avg_service_qty", "max_service", "min_service", "vendor_id",
-                  "avg_annual_num_receipt", "num_rcpt_2021", "num_rcpt_2020"]
-
-
 def report_columns(cfg: ForecastConfig) -> list[str]:
     """The 13 purchasing columns; the two newest years come newest first."""
     last, prev = cfg.last_year, cfg.last_year - 1
@@ -121,6 +116,13 @@ def vendor_group_summary(spark: SparkSession, root: str, cfg: ForecastConfig = D
         F.sum(last).alias("demand_2021")))
 
 
+def annual_receipts(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Received quantity and number of receipt lines per exact part_id and
+    year of the window; repeated lines count."""
+    totals = annual_totals(Inventory(spark, root).receipts, cfg, "receipt_qty", "receipt_lines")
+    return totals.select("part_id", F.col("year").cast("int").alias("year"), "receipt_qty", "receipt_lines")
+
+
 def receipt_profile(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Five-year receipt matrix per eligible part with yearly means."""
     inv = Inventory(spark, root)
