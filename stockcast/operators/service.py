@@ -87,3 +87,35 @@ def service_stats(issues: DataFrame, invoices: DataFrame) -> DataFrame:
     population variance (2 places), max and min of the issue quantity, with
     issues repeated once per invoice row holding their cited number."""
     return finish_service_stats(service_moments(weighted_issues(issues, invoices)))
+
+
+# --- reference SQL -----------------------------------------------------------
+# The invoice number an issue comment cites, in standard SQL (DuckDB dialect).
+INVOICE_NUMBER_SQL = (
+    "CASE WHEN comment IS NULL THEN NULL "
+    "WHEN regexp_matches(substr(comment, 11, 15), '^ *\\+?[0-9]') "
+    "THEN CAST(regexp_extract(substr(comment, 11, 15), '^ *\\+?([0-9]+)', 1) AS BIGINT) "
+    "WHEN regexp_matches(substr(comment, 11, 15), '^ *-[0-9]') THEN NULL ELSE 0 END")
+
+# Service statistics as the original report computes them: every issue joined
+# to every invoice row holding its number, then plain aggregates; the mean and
+# the variance are rounded half away from zero on exact whole-number moments.
+SERVICE_STATS_CTE_SQL = f"""
+svc_cited AS (SELECT part_id, original_qty, {INVOICE_NUMBER_SQL} AS invoice_no FROM ic_issues),
+svc_fanned AS (SELECT c.part_id, c.original_qty FROM svc_cited c LEFT JOIN oe_invoices b ON c.invoice_no = b.invoice_no),
+svc_moments AS (
+  SELECT part_id, count(*) AS total_service, count(original_qty) AS n,
+         sum(CAST(original_qty AS HUGEINT)) AS s1, sum(CAST(original_qty AS HUGEINT) * original_qty) AS s2,
+         max(original_qty) AS max_service, min(original_qty) AS min_service
+  FROM svc_fanned GROUP BY part_id),
+svc AS (
+  SELECT part_id, total_service,
+         CASE WHEN n = 0 THEN NULL
+              WHEN s1 < 0 THEN -CAST((20000 * (-s1) + n) // (2 * n) AS DOUBLE) / 10000
+              ELSE CAST((20000 * s1 + n) // (2 * n) AS DOUBLE) / 10000 END AS avg_service_qty,
+         CASE WHEN n = 0 THEN NULL
+              ELSE CAST((200 * (n * s2 - s1 * s1) + n * n) // (2 * n * n) AS DOUBLE) / 100 END AS var_service,
+         max_service, min_service
+  FROM svc_moments)"""
+
+SERVICE_STATS_SQL = f"WITH {SERVICE_STATS_CTE_SQL}\nSELECT * FROM svc"

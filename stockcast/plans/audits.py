@@ -15,7 +15,8 @@ from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.columns import ratio_round, year_window
 from stockcast.operators.receipts import receipt_profile
 from stockcast.operators.stock import available_quantity_col
-from stockcast.plans.forecast import stock_forecast_issues_only
+from stockcast.plans.forecast import forecast_ctes_sql, stock_forecast_issues_only
+from stockcast.plans.reports import RECEIPT_PROFILE_CTE_SQL
 from stockcast.sources.schemas import RECORD_COLUMNS
 from stockcast.sources.tables import LEDGERS, Inventory
 
@@ -193,3 +194,87 @@ def vendor_name_variants(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("parts"), F.array_sort(F.collect_set("vendor_name")).alias("names"))
             .where(F.size("names") >= 2))
 
+
+
+# --- reference SQL -----------------------------------------------------------
+_TAGGED_LEDGERS_SQL = ("SELECT 'issues' AS ledger, * FROM ic_issues UNION ALL "
+                       "SELECT 'receipts', * FROM ic_receipts UNION ALL "
+                       "SELECT 'adjustments', * FROM ic_adjustments")
+
+SNAPSHOT_COVERAGE_SQL = """
+SELECT p.part_id, 'no_snapshot' AS side, CAST(NULL AS BIGINT) AS quantity FROM ic_parts p
+WHERE NOT EXISTS (SELECT 1 FROM ic_on_hand o WHERE o.part_id = p.part_id)
+UNION ALL
+SELECT o.part_id, 'no_master', o.on_hand_qty + o.on_order_qty - o.committed_qty FROM ic_on_hand o
+WHERE NOT EXISTS (SELECT 1 FROM ic_parts p WHERE p.part_id = o.part_id)"""
+
+NEGATIVE_AVAILABLE_STOCK_SQL = """
+SELECT o.part_id, o.on_hand_qty, o.on_order_qty, o.committed_qty,
+       o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity, p.vendor_id
+FROM ic_on_hand o LEFT JOIN ic_parts p ON p.part_id = o.part_id
+WHERE o.on_hand_qty + o.on_order_qty - o.committed_qty < 0"""
+
+YTD_RECONCILIATION_SQL = f"""
+WITH s AS (
+  SELECT part_id,
+         sum(CASE WHEN ledger = 'issues' THEN original_qty END) AS li,
+         sum(CASE WHEN ledger = 'receipts' THEN original_qty END) AS lr,
+         sum(CASE WHEN ledger = 'adjustments' THEN original_qty END) AS la
+  FROM ({_TAGGED_LEDGERS_SQL}) l WHERE txn_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+  GROUP BY part_id)
+SELECT o.part_id, CAST(coalesce(li, 0) AS BIGINT) AS ledger_issues, CAST(coalesce(lr, 0) AS BIGINT) AS ledger_receipts,
+       CAST(coalesce(la, 0) AS BIGINT) AS ledger_adjust,
+       CAST(o.prior_ytd_issues - coalesce(li, 0) AS BIGINT) AS diff_issues,
+       CAST(o.prior_ytd_receipts - coalesce(lr, 0) AS BIGINT) AS diff_receipts,
+       CAST(o.prior_ytd_adjust - coalesce(la, 0) AS BIGINT) AS diff_adjust,
+       (o.prior_ytd_issues = coalesce(li, 0) AND o.prior_ytd_receipts = coalesce(lr, 0)
+        AND o.prior_ytd_adjust = coalesce(la, 0)) AS matches
+FROM ic_on_hand o LEFT JOIN s ON s.part_id = o.part_id"""
+
+PART_LEDGER_HISTORY_SQL = f"""
+SELECT part_id, CAST(year(txn_date) AS INTEGER) AS year,
+       CAST(coalesce(sum(CASE WHEN ledger = 'issues' THEN original_qty END), 0) AS BIGINT) AS issued,
+       CAST(coalesce(sum(CASE WHEN ledger = 'receipts' THEN original_qty END), 0) AS BIGINT) AS received,
+       CAST(coalesce(sum(CASE WHEN ledger = 'adjustments' THEN original_qty END), 0) AS BIGINT) AS adjusted,
+       CAST(coalesce(sum(CASE WHEN ledger = 'receipts' THEN original_qty END), 0)
+          - coalesce(sum(CASE WHEN ledger = 'issues' THEN original_qty END), 0)
+          + coalesce(sum(CASE WHEN ledger = 'adjustments' THEN original_qty END), 0) AS BIGINT) AS net,
+       count(*) AS lines
+FROM ({_TAGGED_LEDGERS_SQL}) l GROUP BY part_id, year(txn_date)"""
+
+LEDGER_ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS ledger, (SELECT count(*) FROM ic_{name}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(RECORD_COLUMNS)} FROM ic_{name}) d) AS distinct_records"
+    for name in LEDGERS)
+
+ORPHAN_MOVEMENTS_SQL = f"""
+WITH g AS (SELECT ledger, part_id, count(*) AS rows, CAST(sum(original_qty) AS BIGINT) AS qty
+           FROM ({_TAGGED_LEDGERS_SQL}) l GROUP BY ledger, part_id)
+SELECT g.ledger, g.part_id, g.rows, g.qty,
+       (SELECT min(p.part_id) FROM ic_parts p WHERE upper(trim(p.part_id)) = upper(trim(g.part_id))) AS near_match
+FROM g WHERE NOT EXISTS (SELECT 1 FROM ic_parts p WHERE p.part_id = g.part_id)"""
+
+VENDOR_NAME_VARIANTS_SQL = """
+SELECT vendor_id, count(*) AS parts,
+       list_sort(list(DISTINCT vendor_name) FILTER (WHERE vendor_name IS NOT NULL)) AS names
+FROM ic_parts WHERE vendor_id IS NOT NULL GROUP BY vendor_id HAVING count(DISTINCT vendor_name) >= 2"""
+
+PART_ID_CASE_CONFLICTS_SQL = """
+SELECT upper(trim(part_id)) AS normal_id, list_sort(list(part_id)) AS variants
+FROM ic_parts GROUP BY upper(trim(part_id)) HAVING count(*) >= 2"""
+
+VENDOR_RECEIPT_FREQUENCY_SQL = f"""WITH {RECEIPT_PROFILE_CTE_SQL},
+g AS (SELECT vendor_id, count(*) AS parts,
+             CAST(sum(num_rcpt_2017 + num_rcpt_2018 + num_rcpt_2019 + num_rcpt_2020 + num_rcpt_2021) AS BIGINT) AS l,
+             CAST(sum(rcpt_2017 + rcpt_2018 + rcpt_2019 + rcpt_2020 + rcpt_2021) AS BIGINT) AS q
+      FROM rp GROUP BY vendor_id)
+SELECT vendor_id, parts, l AS receipt_lines_5y, q AS receipt_qty_5y,
+       CAST((200 * CAST(l AS HUGEINT) + 5 * parts) // (10 * parts) AS DOUBLE) / 100 AS avg_lines_per_part_year
+FROM g"""
+
+PARTS_WITHOUT_RECEIPTS_SQL = f"""WITH {forecast_ctes_sql("SELECT * FROM ic_issues")},
+{RECEIPT_PROFILE_CTE_SQL},
+ever AS (SELECT part_id, count(*) AS n FROM ic_receipts GROUP BY part_id)
+SELECT c.part_id, c.vendor_id, coalesce(e.n, 0) AS receipt_lines_ever
+FROM covered c LEFT JOIN ever e ON e.part_id = c.part_id
+WHERE NOT EXISTS (SELECT 1 FROM rp WHERE rp.part_id = c.part_id)"""

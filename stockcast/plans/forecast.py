@@ -302,7 +302,7 @@ DISTINCT_MOVEMENTS_SQL = (f"SELECT {RECORD_LIST_SQL} FROM ic_issues UNION "
                           f"SELECT {RECORD_LIST_SQL} FROM ic_adjustments")
 
 
-def _forecast_ctes(source_sql: str) -> str:
+def forecast_ctes_sql(source_sql: str) -> str:
     years = range(2017, 2022)
     sales = ", ".join(f"CAST(coalesce(d{y}.q, 0) AS BIGINT) AS sale_{y}" for y in years)
     joins = "\n".join(f"  LEFT JOIN yearly d{y} ON d{y}.part_id = p.part_id AND d{y}.y = {y}" for y in years)
@@ -372,31 +372,31 @@ FROM ic_issues
 WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31'
 GROUP BY part_id, year(txn_date)"""
 
-DEMAND_MATRIX_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+DEMAND_MATRIX_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT part_id, sale_2017, sale_2018, sale_2019, sale_2020, sale_2021,
        (sale_2017 <> 0 OR sale_2018 <> 0 OR sale_2019 <> 0 OR sale_2020 <> 0 OR sale_2021 <> 0) AS active
 FROM matrix"""
 
-PART_FILTER_AUDIT_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+PART_FILTER_AUDIT_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT p.part_id,
        CASE WHEN {EXCLUDED_PREFIX_SQL} THEN 'excluded_prefix'
             WHEN a.part_id IS NULL THEN 'inactive' ELSE 'kept' END AS status
 FROM ic_parts p LEFT JOIN active a ON a.part_id = p.part_id"""
 
-TREND_FIT_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+TREND_FIT_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT part_id, sale_2017, sale_2018, sale_2019, sale_2020, sale_2021, slope, intercept, sse, sst, r2, std_error
 FROM bounds"""
 
-DEMAND_BOUNDS_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+DEMAND_BOUNDS_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT part_id, avg_annual_sale, up_annual, low_annual, up_avg, low_avg FROM bounds"""
 
-DAYS_OF_COVER_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+DAYS_OF_COVER_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT part_id, quantity, up_annual, low_annual, up_days_remaining, low_days_remaining FROM covered"""
 
-STOCK_FORECAST_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+STOCK_FORECAST_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT {FORECAST_SELECT_SQL} FROM covered"""
 
-STOCK_FORECAST_ISSUES_ONLY_SQL = f"""WITH {_forecast_ctes("SELECT * FROM ic_issues")}
+STOCK_FORECAST_ISSUES_ONLY_SQL = f"""WITH {forecast_ctes_sql("SELECT * FROM ic_issues")}
 SELECT {FORECAST_SELECT_SQL} FROM covered"""
 
 AVAILABLE_QUANTITY_SQL = """
@@ -404,18 +404,18 @@ SELECT o.part_id, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity,
        EXISTS (SELECT 1 FROM ic_parts p WHERE p.part_id = o.part_id) AS in_master
 FROM ic_on_hand o"""
 
-STOCKOUT_RISK_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+STOCKOUT_RISK_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT part_id, quantity, up_annual, up_days_remaining, low_days_remaining FROM covered
 WHERE (up_days_remaining IS NOT NULL AND up_days_remaining BETWEEN 0 AND 60)
    OR (quantity <= 0 AND up_annual > 0)"""
 
-TOP_DEMAND_PARTS_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)}
+TOP_DEMAND_PARTS_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)}
 SELECT CAST(row_number() OVER (ORDER BY total DESC, part_id) AS INTEGER) AS rank, part_id, total, quantity,
        low_days_remaining
 FROM (SELECT *, sale_2017 + sale_2018 + sale_2019 + sale_2020 + sale_2021 AS total FROM covered) t
 QUALIFY rank <= 100"""
 
-RECEIPT_DEMAND_BALANCE_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)},
+RECEIPT_DEMAND_BALANCE_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)},
 rc AS (SELECT part_id, sum(original_qty) AS r FROM ic_receipts
        WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31' GROUP BY part_id)
 SELECT a.part_id, a.sale_2017 + a.sale_2018 + a.sale_2019 + a.sale_2020 + a.sale_2021 AS demand_5y,
@@ -426,7 +426,7 @@ SELECT a.part_id, a.sale_2017 + a.sale_2018 + a.sale_2019 + a.sale_2020 + a.sale
          / nullif(a.sale_2017 + a.sale_2018 + a.sale_2019 + a.sale_2020 + a.sale_2021, 0) AS cover_ratio
 FROM active a LEFT JOIN rc ON rc.part_id = a.part_id"""
 
-DEAD_STOCK_SQL = f"""WITH {_forecast_ctes(DISTINCT_MOVEMENTS_SQL)},
+DEAD_STOCK_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)},
 last_move AS (SELECT part_id, max(txn_date) AS last_movement FROM ({DISTINCT_MOVEMENTS_SQL}) m GROUP BY part_id)
 SELECT m.part_id, o.on_hand_qty, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity, l.last_movement
 FROM matrix m JOIN ic_on_hand o ON o.part_id = m.part_id

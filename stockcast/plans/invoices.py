@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators.service import (invoice_holders, issue_invoice_match as match_issues,
+from stockcast.operators.service import (INVOICE_NUMBER_SQL, invoice_holders, issue_invoice_match as match_issues,
                                          with_invoice_number)
 from stockcast.sources.tables import Inventory
 
@@ -74,3 +74,47 @@ def customer_issue_summary(spark: SparkSession, root: str) -> DataFrame:
     return matched.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("original_qty").alias("qty"),
         F.count_distinct("part_id").alias("parts"), F.count_distinct("invoice_no").alias("invoices"))
+
+
+# --- reference SQL -----------------------------------------------------------
+_CITED_SQL = f"SELECT *, {INVOICE_NUMBER_SQL} AS invoice_no FROM ic_issues"
+
+INVOICE_NUMBER_PARSE_SQL = f"SELECT comment, {INVOICE_NUMBER_SQL} AS invoice_no FROM (SELECT DISTINCT comment FROM ic_issues) c"
+
+ISSUE_INVOICE_MATCH_SQL = f"""
+SELECT a.entry_no, a.part_id, a.txn_date, a.original_qty, a.invoice_no, b.customer_id, b.customer_name
+FROM ({_CITED_SQL}) a LEFT JOIN oe_invoices b ON a.invoice_no = b.invoice_no"""
+
+INVOICE_PARSE_SUMMARY_SQL = f"""
+SELECT outcome, count(*) AS rows, CAST(sum(original_qty) AS BIGINT) AS qty FROM (
+  SELECT CASE WHEN comment IS NULL THEN 'null_comment'
+              WHEN invoice_no IS NULL THEN 'negative'
+              WHEN invoice_no = 0 THEN 'zero'
+              WHEN invoice_no IN (SELECT invoice_no FROM oe_invoices WHERE invoice_no IS NOT NULL) THEN 'found'
+              ELSE 'unknown' END AS outcome, original_qty
+  FROM ({_CITED_SQL}) a) t
+GROUP BY outcome"""
+
+UNMATCHED_ISSUE_INVOICES_SQL = f"""
+SELECT part_id, count(*) AS lines, CAST(sum(original_qty) AS BIGINT) AS qty,
+       list_sort(list(DISTINCT invoice_no)) AS numbers
+FROM ({_CITED_SQL}) a
+WHERE invoice_no IS NOT NULL AND invoice_no <> 0
+  AND NOT EXISTS (SELECT 1 FROM oe_invoices b WHERE b.invoice_no = a.invoice_no)
+GROUP BY part_id"""
+
+DUPLICATE_INVOICE_NUMBERS_SQL = f"""
+WITH h AS (
+  SELECT invoice_no, count(*) AS holders,
+         coalesce(list_sort(list(DISTINCT customer_id) FILTER (WHERE customer_id IS NOT NULL)), []) AS customers
+  FROM oe_invoices WHERE invoice_no IS NOT NULL GROUP BY invoice_no HAVING count(*) >= 2),
+c AS (SELECT invoice_no, count(*) AS n FROM ({_CITED_SQL}) a WHERE invoice_no IS NOT NULL GROUP BY invoice_no)
+SELECT h.invoice_no, h.holders, h.customers, coalesce(c.n, 0) AS citing_issues
+FROM h LEFT JOIN c ON c.invoice_no = h.invoice_no"""
+
+CUSTOMER_ISSUE_SUMMARY_SQL = f"""
+SELECT b.customer_id, count(*) AS lines, CAST(sum(a.original_qty) AS BIGINT) AS qty,
+       count(DISTINCT a.part_id) AS parts, count(DISTINCT a.invoice_no) AS invoices
+FROM ({_CITED_SQL}) a JOIN oe_invoices b ON a.invoice_no = b.invoice_no
+WHERE b.customer_id IS NOT NULL
+GROUP BY b.customer_id"""

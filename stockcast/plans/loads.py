@@ -256,3 +256,27 @@ def export_replay(spark: SparkSession, root: str) -> DataFrame:
     inv = Inventory(spark, root)
     return replay_exports(spark, _ledgers(inv), inv.ledger_exports)
 
+
+
+# --- reference SQL -----------------------------------------------------------
+LATEST_EXPORT_FILE_SQL = """
+WITH f AS (SELECT file_name, count(*) AS lines
+           FROM (SELECT file_name FROM ledger_exports UNION ALL SELECT file_name FROM on_hand_export) a
+           GROUP BY file_name),
+t AS (SELECT 'issues' AS target, * FROM f WHERE contains(file_name, 'IC ISSUES')
+      UNION ALL SELECT 'receipts', * FROM f WHERE contains(file_name, 'IC RECEIPTS')
+      UNION ALL SELECT 'adjustments', * FROM f WHERE contains(file_name, 'IC ADJUSTMENTS')
+      UNION ALL SELECT 'on_hand', * FROM f WHERE contains(file_name, 'IC PARTS_ON_HAND'))
+SELECT target, file_name, lines FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY target
+           ORDER BY try_strptime(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d')
+                    DESC NULLS LAST, file_name DESC) AS rn
+  FROM t) r
+WHERE rn = 1"""
+
+LEDGER_ANCHOR_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS ledger, (SELECT count(*) FROM ic_{name}) AS rows, a.entry_no, a.part_id, a.txn_date, "
+    f"a.comment, a.original_qty FROM (SELECT 1 AS one) d "
+    f"LEFT JOIN (SELECT * FROM ic_{name} ORDER BY entry_no DESC LIMIT 1) a ON true"
+    for name in LEDGERS)

@@ -18,11 +18,13 @@ from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.columns import starts_with_ignore_case
 from stockcast.operators.demand import annual_totals, demand_matrix, sale_columns
 from stockcast.operators.receipts import receipt_profile as build_receipt_profile
-from stockcast.operators.service import service_stats as build_service_stats
+from stockcast.operators.service import SERVICE_STATS_CTE_SQL, service_stats as build_service_stats
+from stockcast.plans.forecast import EXCLUDED_PREFIX_SQL, FORECAST_SELECT_SQL, forecast_ctes_sql
 from stockcast.operators.stock import attach_stock, days_of_cover_col
 from stockcast.operators.trend import with_trend
 from stockcast.sources.tables import Inventory
 
+
 def report_columns(cfg: ForecastConfig) -> list[str]:
     """The 13 purchasing columns; the two newest years come newest first."""
     last, prev = cfg.last_year, cfg.last_year - 1
@@ -133,3 +135,66 @@ def service_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per part: service count, mean, population variance, max and min."""
     inv = Inventory(spark, root)
     return build_service_stats(inv.issues, inv.invoices)
+
+
+# --- reference SQL -----------------------------------------------------------
+_YEARS = range(2017, 2022)
+
+RECEIPT_PROFILE_CTE_SQL = f"""
+rcpt_yearly AS (
+  SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q, count(*) AS n FROM ic_receipts
+  WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31' GROUP BY part_id, year(txn_date)),
+rcpt_matrix AS (
+  SELECT p.part_id, p.vendor_id,
+         {", ".join(f"CAST(coalesce(r{y}.q, 0) AS BIGINT) AS rcpt_{y}" for y in _YEARS)},
+         {", ".join(f"CAST(coalesce(r{y}.n, 0) AS BIGINT) AS num_rcpt_{y}" for y in _YEARS)}
+  FROM ic_parts p
+  {" ".join(f"LEFT JOIN rcpt_yearly r{y} ON r{y}.part_id = p.part_id AND r{y}.y = {y}" for y in _YEARS)}
+  WHERE NOT {EXCLUDED_PREFIX_SQL}),
+rp AS (
+  SELECT *, round(CAST({" + ".join(f"rcpt_{y}" for y in _YEARS)} AS DOUBLE) / 5, 2) AS avg_annual_receipt,
+         round(CAST({" + ".join(f"num_rcpt_{y}" for y in _YEARS)} AS DOUBLE) / 5, 2) AS avg_annual_num_receipt
+  FROM rcpt_matrix WHERE {" OR ".join(f"rcpt_{y} <> 0" for y in _YEARS)})"""
+
+RECEIPT_PROFILE_SQL = f"""WITH {RECEIPT_PROFILE_CTE_SQL}
+SELECT part_id, vendor_id, {", ".join(f"rcpt_{y}" for y in _YEARS)}, {", ".join(f"num_rcpt_{y}" for y in _YEARS)},
+       avg_annual_receipt, avg_annual_num_receipt FROM rp"""
+
+ANNUAL_RECEIPTS_SQL = """
+SELECT part_id, CAST(year(txn_date) AS INTEGER) AS year, CAST(sum(original_qty) AS BIGINT) AS receipt_qty,
+       count(*) AS receipt_lines
+FROM ic_receipts WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31'
+GROUP BY part_id, year(txn_date)"""
+
+INVENTORY_DETAIL_CTE_SQL = f"""{forecast_ctes_sql("SELECT * FROM ic_issues")},
+{SERVICE_STATS_CTE_SQL},
+{RECEIPT_PROFILE_CTE_SQL},
+detail AS (
+  SELECT {", ".join("c." + c for c in FORECAST_SELECT_SQL.split(", "))},
+         s.avg_service_qty, s.var_service, s.max_service, s.min_service, c.vendor_id, c.vendor_name,
+         rp.avg_annual_receipt, {", ".join(f"rp.rcpt_{y}" for y in _YEARS)}, rp.avg_annual_num_receipt,
+         {", ".join(f"rp.num_rcpt_{y}" for y in _YEARS)}
+  FROM covered c LEFT JOIN svc s ON s.part_id = c.part_id LEFT JOIN rp ON rp.part_id = c.part_id),
+report AS (
+  SELECT part_id, description, quantity, avg_annual_sale, sale_2021, sale_2020, avg_service_qty, max_service,
+         min_service, vendor_id, avg_annual_num_receipt, num_rcpt_2021, num_rcpt_2020
+  FROM detail)"""
+
+INVENTORY_DETAIL_SQL = f"WITH {INVENTORY_DETAIL_CTE_SQL}\nSELECT * FROM detail"
+INVENTORY_REPORT_SQL = f"WITH {INVENTORY_DETAIL_CTE_SQL}\nSELECT * FROM report"
+INVENTORY_REPORT_VENDOR_SQL = f"WITH {INVENTORY_DETAIL_CTE_SQL}\nSELECT * FROM report WHERE vendor_id ILIKE 'LSA%'"
+
+VENDOR_REPORTS_CTE_SQL = f"""{INVENTORY_DETAIL_CTE_SQL},
+sections AS (
+  SELECT 'all' AS report_group, * FROM report
+  UNION ALL SELECT 'RFD', * FROM report WHERE vendor_id ILIKE 'RFD%'
+  UNION ALL SELECT 'LSA', * FROM report WHERE vendor_id ILIKE 'LSA%'
+  UNION ALL SELECT 'ACR', * FROM report WHERE vendor_id ILIKE 'ACR%')"""
+
+VENDOR_REPORTS_SQL = f"WITH {VENDOR_REPORTS_CTE_SQL}\nSELECT * FROM sections"
+
+VENDOR_GROUP_SUMMARY_SQL = f"""WITH {VENDOR_REPORTS_CTE_SQL}
+SELECT report_group, count(*) AS parts, count(quantity) AS with_stock, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(sale_2021) AS BIGINT) AS demand_2021
+FROM sections GROUP BY report_group"""
+
