@@ -33,6 +33,17 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def scan_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Read a table of a live database.  With ``partition_column`` and its
+    bounds the read is split into ``partitions`` parallel range queries."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
 @dataclass
 class Inventory:
     """The inventory tables of one folder, read on first use."""
