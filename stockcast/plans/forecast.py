@@ -53,7 +53,10 @@ def forecast_from_totals(parts: DataFrame, totals: DataFrame, on_hand: DataFrame
     return forecast_from_matrix(matrix_from_totals(parts, totals, cfg), on_hand, cfg)
 
 
-def forecast_from_matrix(matrix: DataFrame, on_hand: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def forecast_from_matrix(matrix: DataFrame, on_hand: DataFrame, cfg: ForecastConfig,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    """The forecast columns of the active rows of a demand matrix, followed
+    by any ``extra`` matrix columns (such as the vendor)."""
     sales = sale_columns(cfg)
     fitted = with_trend(matrix.where("active"), sales, cfg)
     stocked = attach_stock(fitted, on_hand)
@@ -64,7 +67,7 @@ def forecast_from_matrix(matrix: DataFrame, on_hand: DataFrame, cfg: ForecastCon
         F.col("mean_annual").alias("avg_annual_sale"),
         F.col("up_next").alias("up_annual"), F.col("low_next").alias("low_annual"),
         F.col("up_mean").alias("up_avg"), F.col("low_mean").alias("low_avg"),
-        *sales, "slope", "intercept", "r2", "std_error")
+        *sales, "slope", "intercept", "r2", "std_error", *extra)
 
 
 def stock_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -255,6 +258,29 @@ def vendor_demand_trend(spark: SparkSession, root: str, cfg: ForecastConfig = DE
                          F.col("up_next").alias("up_annual"), F.col("low_next").alias("low_annual"))
 
 
+def vendor_stock_cover(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per vendor: active parts, parts with a snapshot row, their summed
+    available stock and summed next-year demand bounds, and the days that
+    stock lasts at the vendor's high and low bound.
+
+    A purchasing view one level above the part: it shows which suppliers'
+    ranges as a whole run short.  Parts are reduced to one forecast row each
+    before the vendor grouping, so a vendor with most of the parts is
+    combined on the map side.
+    """
+    inv = Inventory(spark, root)
+    f = forecast_from_matrix(build_matrix(inv.parts, distinct_movements(inv.issues, inv.adjustments), cfg),
+                             inv.on_hand, cfg, extra=("vendor_id",))
+    per_vendor = f.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("parts"), F.count("quantity").alias("with_stock"),
+        F.sum("quantity").alias("quantity"),
+        F.round(F.sum("up_annual"), 2).alias("up_annual"), F.round(F.sum("low_annual"), 2).alias("low_annual"))
+    return per_vendor.select(
+        "vendor_id", "parts", "with_stock", "quantity", "up_annual", "low_annual",
+        days_of_cover_col("quantity", "up_annual", cfg.days_per_year).alias("up_days_remaining"),
+        days_of_cover_col("quantity", "low_annual", cfg.days_per_year).alias("low_days_remaining"))
+
+
 def dead_stock(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Eligible parts with stock on hand but no demand in any year of the
     window, with the date of their last movement at any time."""
@@ -447,3 +473,11 @@ FROM k JOIN ic_parts p ON p.part_id = k.part_id
 LEFT JOIN u ON u.part_id = k.part_id AND u.y = k.y
 LEFT JOIN i ON i.part_id = k.part_id AND i.y = k.y
 WHERE NOT {EXCLUDED_PREFIX_SQL} AND (coalesce(u.q, 0) <> 0 OR coalesce(i.q, 0) <> 0)"""
+
+VENDOR_STOCK_COVER_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)},
+v AS (SELECT vendor_id, count(*) AS parts, count(quantity) AS with_stock, CAST(sum(quantity) AS BIGINT) AS quantity,
+             round(sum(up_annual), 2) AS up_annual, round(sum(low_annual), 2) AS low_annual
+      FROM covered GROUP BY vendor_id)
+SELECT *, CASE WHEN up_annual = 0 THEN NULL ELSE round(quantity / (up_annual / 365), 0) END AS up_days_remaining,
+       CASE WHEN low_annual = 0 THEN NULL ELSE round(quantity / (low_annual / 365), 0) END AS low_days_remaining
+FROM v"""
