@@ -34,30 +34,36 @@ from stockcast.config import ForecastConfig
 from stockcast.functions.columns import EXACT, ratio_round
 
 
-def _moments(ys: list[Column]) -> dict[str, Column | int]:
-    n = len(ys)
+def _constants(n: int) -> tuple[int, int, int]:
+    """Sx, Sx2 and A for x = 1..n."""
     sx = n * (n + 1) // 2
     sx2 = n * (n + 1) * (2 * n + 1) // 6
-    a = n * sx2 - sx * sx
-    exact = [y.cast(EXACT) for y in ys]
+    return sx, sx2, n * sx2 - sx * sx
+
+
+def _exact(v) -> Column:
+    return (F.lit(v) if not isinstance(v, Column) else v).cast(EXACT)
+
+
+def trend_columns(ys: list[Column]) -> dict[str, Column]:
+    """Fit statistics for the series ``ys`` (oldest year first), as
+    self-contained expressions (for use in a single projection)."""
+    n = len(ys)
+    sx, _, a = _constants(n)
+    exact = [_exact(y) for y in ys]
     sy = exact[0]
     sxy = exact[0]
     sy2 = exact[0] * exact[0]
     for k, y in enumerate(exact[1:], start=2):
-        sy = sy + y
-        sxy = sxy + F.lit(k).cast(EXACT) * y
-        sy2 = sy2 + y * y
-    nn = F.lit(n).cast(EXACT)
-    b = (nn * sxy - F.lit(sx).cast(EXACT) * sy).cast(EXACT)
-    c = (nn * sy2 - sy * sy).cast(EXACT)
-    return {"n": n, "sx": sx, "a": a, "sy": sy.cast(EXACT), "b": b, "c": c}
+        sy, sxy, sy2 = sy + y, sxy + _exact(k) * y, sy2 + y * y
+    b = (_exact(n) * sxy - _exact(sx) * sy).cast(EXACT)
+    c = (_exact(n) * sy2 - sy * sy).cast(EXACT)
+    return _fit_from_moments(n, sy.cast(EXACT), b, c)
 
 
-def trend_columns(ys: list[Column]) -> dict[str, Column]:
-    """Fit statistics for the series ``ys`` (oldest year first)."""
-    m = _moments(ys)
-    n, sx, a, sy, b, c = m["n"], m["sx"], m["a"], m["sy"], m["b"], m["c"]
-    a_lit = F.lit(a).cast(EXACT)
+def _fit_from_moments(n: int, sy: Column, b: Column, c: Column) -> dict[str, Column]:
+    sx, _, a = _constants(n)
+    a_lit = _exact(a)
     slope = b.cast("double") / F.lit(float(a))
     return {
         "slope": slope,
@@ -72,12 +78,26 @@ def trend_columns(ys: list[Column]) -> dict[str, Column]:
 def with_trend(df: DataFrame, value_cols: list[str], cfg: ForecastConfig) -> DataFrame:
     """Add the fit and bound columns for the yearly columns ``value_cols``:
     slope, intercept, sse, sst, r2, mean_annual, se (unrounded), std_error,
-    up_next, low_next, up_mean, low_mean."""
+    up_next, low_next, up_mean, low_mean.
+
+    The exact moments Sy, B and C are computed once per row as intermediate
+    columns; every statistic is then a short expression over them.
+    """
     n = len(value_cols)
     if n != cfg.n_years:
         raise ValueError("one value column per forecast year is needed")
-    a = _moments([F.col(c) for c in value_cols])["a"]
-    fitted = df.withColumns(trend_columns([F.col(c) for c in value_cols]))
+    sx, _, a = _constants(n)
+    ys = [_exact(F.col(c)) for c in value_cols]
+    moments = df.withColumns({
+        "_sy": sum(ys[1:], ys[0]).cast(EXACT),
+        "_sxy": sum((_exact(k) * y for k, y in enumerate(ys[1:], start=2)), ys[0]).cast(EXACT),
+        "_sy2": sum((y * y for y in ys[1:]), ys[0] * ys[0]).cast(EXACT),
+    })
+    moments = moments.withColumns({
+        "_b": (_exact(n) * F.col("_sxy") - _exact(sx) * F.col("_sy")).cast(EXACT),
+        "_c": (_exact(n) * F.col("_sy2") - F.col("_sy") * F.col("_sy")).cast(EXACT),
+    })
+    fitted = moments.withColumns(_fit_from_moments(n, F.col("_sy"), F.col("_b"), F.col("_c")))
     fitted = fitted.withColumn("se", F.sqrt(F.col("sse") / F.lit((n - 2) * a / n)))
     steps = F.lit(float(n + 1))
     slope, se, mean = F.col("slope"), F.col("se"), F.col("mean_annual")
@@ -87,4 +107,4 @@ def with_trend(df: DataFrame, value_cols: list[str], cfg: ForecastConfig) -> Dat
         "low_next": F.round(steps * (slope - F.lit(cfg.t_trend) * se) + F.col("intercept"), 2),
         "up_mean": F.round(mean + F.lit(cfg.t_mean) * se, 2),
         "low_mean": F.round(mean - F.lit(cfg.t_mean) * se, 2),
-    })
+    }).drop("_sy", "_sxy", "_sy2", "_b", "_c")

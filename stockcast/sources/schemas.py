@@ -65,3 +65,29 @@ INVOICE_COLUMNS = ["customer_id", "customer_name", "invoice_no", "invoice_date",
 def text_schema(fields: list[str]) -> T.StructType:
     """All-text schema for reading an export by position."""
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
+
+PARTS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PARTS_COLUMNS])
+
+INVOICES_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("customer_name", T.StringType()),
+    T.StructField("invoice_no", T.LongType()), T.StructField("invoice_date", T.DateType()),
+    T.StructField("invoice_total", T.DoubleType())])
+
+
+def _export_table_schema(fields: list[str]) -> T.StructType:
+    return T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+                        + [T.StructField(f, T.StringType()) for f in fields])
+
+
+# Layout of every stored table.  Reading with the layout skips schema
+# inference and fails loudly if a file does not have it.
+TABLE_SCHEMAS = {
+    "ic_parts": PARTS_SCHEMA,
+    "ic_issues": LEDGER_SCHEMA,
+    "ic_receipts": LEDGER_SCHEMA,
+    "ic_adjustments": LEDGER_SCHEMA,
+    "ic_on_hand": SNAPSHOT_SCHEMA,
+    "oe_invoices": INVOICES_SCHEMA,
+    "ledger_exports": _export_table_schema(LEDGER_EXPORT_FIELDS),
+    "on_hand_export": _export_table_schema(SNAPSHOT_EXPORT_FIELDS),
+}

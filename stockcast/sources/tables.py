@@ -24,13 +24,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcast.sources.schemas import TABLE_SCHEMAS
+
 LEDGER_TABLES = {"issues": "ic_issues", "receipts": "ic_receipts", "adjustments": "ic_adjustments"}
 LEDGERS = tuple(LEDGER_TABLES)
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table ``name`` from the folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one stored table ``name`` from the folder ``root``, with its
+    known layout when it is one of the inventory tables."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def scan_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
