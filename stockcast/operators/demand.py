@@ -105,10 +105,11 @@ def demand_matrix(parts: DataFrame, movements: DataFrame, cfg: ForecastConfig,
 
 
 def matrix_from_totals(parts: DataFrame, totals: DataFrame, cfg: ForecastConfig,
-                       prefix: str = "sale_") -> DataFrame:
+                       prefix: str = "sale_", extra: tuple[str, ...] = ()) -> DataFrame:
     """``demand_matrix`` from yearly totals already in wide form (one row per
-    part_id with ``<prefix><year>`` columns)."""
+    part_id with ``<prefix><year>`` columns), carrying the ``extra`` columns
+    of the totals along."""
     cols = sale_columns(cfg, prefix)
-    matrix = eligible_parts(parts, cfg).join(totals.select("part_id", *cols), "part_id", "left")
+    matrix = eligible_parts(parts, cfg).join(totals.select("part_id", *cols, *extra), "part_id", "left")
     matrix = zero_fill(matrix, cols)
     return matrix.withColumn("active", any_nonzero(cols))

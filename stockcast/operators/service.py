@@ -46,40 +46,52 @@ def issue_invoice_match(issues: DataFrame, invoices: DataFrame) -> DataFrame:
                     "customer_id", "customer_name"))
 
 
-def weighted_issues(issues: DataFrame, invoices: DataFrame) -> DataFrame:
+def weighted_issues(issues: DataFrame, invoices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Issues with ``weight`` = number of invoice rows they pair with (1 when
-    none)."""
-    return (with_invoice_number(issues).select("part_id", "original_qty", "invoice_no")
+    none), keeping the columns ``keep`` as well."""
+    return (with_invoice_number(issues).select("part_id", "original_qty", "invoice_no", *keep)
             .join(invoice_holders(invoices), "invoice_no", "left")
             .withColumn("weight", F.coalesce(F.col("holders"), F.lit(1)).cast("bigint")))
 
 
-def service_moments(weighted: DataFrame) -> DataFrame:
-    """Per part: weighted row count and the exact weighted moments of the
-    issue quantity.  All parts of one aggregate are sums, max and min, so
-    partial aggregation on the map side keeps a busy part's rows from
-    reaching a single task."""
+def service_moment_aggs() -> list:
+    """Aggregates of weighted issues giving the service moments of a part:
+    weighted row count and exact weighted sums of the quantity and its
+    square, plus max and min.  All are sums, max and min, so partial
+    aggregation on the map side keeps a busy part's rows from reaching a
+    single task."""
     q = F.col("original_qty")
     w = F.col("weight")
-    has_q = q.isNotNull()
-    return weighted.groupBy("part_id").agg(
+    return [
         F.sum(w).alias("total_service"),
-        F.sum(F.when(has_q, w)).alias("n_qty"),
+        F.sum(F.when(q.isNotNull(), w)).alias("n_qty"),
         F.sum(w.cast(EXACT) * q.cast(EXACT)).alias("s1"),
         F.sum(w.cast(EXACT) * q.cast(EXACT) * q.cast(EXACT)).alias("s2"),
         F.max(q).alias("max_service"),
-        F.min(q).alias("min_service"))
+        F.min(q).alias("min_service"),
+    ]
 
 
-def finish_service_stats(moments: DataFrame) -> DataFrame:
+def service_moments(weighted: DataFrame) -> DataFrame:
+    """Per part: the service moments of ``service_moment_aggs``."""
+    return weighted.groupBy("part_id").agg(*service_moment_aggs())
+
+
+def service_stat_columns() -> dict:
+    """avg_service_qty (4 places) and var_service (population variance, 2
+    places) from the moment columns, rounded exactly."""
     n = F.col("n_qty").cast(EXACT)
     s1 = F.col("s1").cast(EXACT)
     s2 = F.col("s2").cast(EXACT)
+    return {"avg_service_qty": ratio_round(s1, n, 4),
+            "var_service": ratio_round(n * s2 - s1 * s1, n * n, 2)}
+
+
+def finish_service_stats(moments: DataFrame) -> DataFrame:
+    stats = service_stat_columns()
     return moments.select(
-        "part_id", "total_service",
-        ratio_round(s1, n, 4).alias("avg_service_qty"),
-        ratio_round(n * s2 - s1 * s1, n * n, 2).alias("var_service"),
-        "max_service", "min_service")
+        "part_id", "total_service", stats["avg_service_qty"].alias("avg_service_qty"),
+        stats["var_service"].alias("var_service"), "max_service", "min_service")
 
 
 def service_stats(issues: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
-from stockcast.functions.columns import starts_with_ignore_case
-from stockcast.operators.demand import annual_totals, demand_matrix, sale_columns
+from stockcast.functions.columns import eligible_part, starts_with_ignore_case, year_window
+from stockcast.operators.demand import annual_totals, matrix_from_totals, sale_columns
 from stockcast.operators.receipts import receipt_profile as build_receipt_profile
-from stockcast.operators.service import SERVICE_STATS_CTE_SQL, service_stats as build_service_stats
+from stockcast.operators.service import (SERVICE_STATS_CTE_SQL, service_moment_aggs, service_stat_columns,
+                                         service_stats as build_service_stats, weighted_issues)
 from stockcast.plans.forecast import EXCLUDED_PREFIX_SQL, FORECAST_SELECT_SQL, forecast_ctes_sql
 from stockcast.operators.stock import attach_stock, days_of_cover_col
 from stockcast.operators.trend import with_trend
@@ -37,19 +38,20 @@ def detail_from_tables(parts: DataFrame, issues: DataFrame, receipts: DataFrame,
                        invoices: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 37-column inner report from the five input tables.
 
-    Every join is a left join on part_id against one row per part (service
-    statistics and receipt profile are aggregated first), so the row count is
-    that of the issues-only forecast and no zero fill happens after the
-    joins: parts without a receipt profile keep NULL receipt columns.
+    The issue ledger is scanned once: one aggregation per part gives both the
+    yearly demand and the service moments (``issue_profile``).  Every join
+    is on part_id against one row per part, so the row count is that of the
+    issues-only forecast and no zero fill happens after the joins: parts
+    without a receipt profile keep NULL receipt columns.
     """
     sales = sale_columns(cfg)
-    active = demand_matrix(parts, issues, cfg).where("active")
-    fitted = attach_stock(with_trend(active, sales, cfg), on_hand)
-    service = build_service_stats(issues, invoices).drop("total_service")
+    active = matrix_from_totals(parts, issue_profile(issues, invoices, cfg), cfg,
+                                extra=SERVICE_MOMENTS).where("active")
+    fitted = attach_stock(with_trend(active, sales, cfg), on_hand).withColumns(service_stat_columns())
     profile = build_receipt_profile(parts, receipts, cfg).drop("vendor_id")
     rcpt = [f"rcpt_{y}" for y in cfg.years]
     num = [f"num_rcpt_{y}" for y in cfg.years]
-    joined = fitted.join(service, "part_id", "left").join(profile, "part_id", "left")
+    joined = fitted.join(profile, "part_id", "left")
     return joined.select(
         "part_id", "description", "quantity",
         days_of_cover_col("quantity", "up_next", cfg.days_per_year).alias("up_days_remaining"),
@@ -62,6 +64,21 @@ def detail_from_tables(parts: DataFrame, issues: DataFrame, receipts: DataFrame,
         "vendor_id", "vendor_name", "avg_annual_receipt", *rcpt, "avg_annual_num_receipt", *num)
 
 
+SERVICE_MOMENTS = ("total_service", "n_qty", "s1", "s2", "max_service", "min_service")
+
+
+def issue_profile(issues: DataFrame, invoices: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Per eligible part, from one pass over the issue ledger: yearly demand
+    over the window (every stored row once) and the service moments (each
+    row weighted by the invoice rows holding its cited number, any date)."""
+    weighted = weighted_issues(issues.where(eligible_part("part_id", cfg)), invoices, keep=("txn_date",))
+    year = F.year("txn_date")
+    in_window = year_window("txn_date", cfg.first_year, cfg.n_years)
+    sales = [F.sum(F.when(in_window & (year == y), F.col("original_qty"))).alias(f"sale_{y}")
+             for y in cfg.years]
+    return weighted.groupBy("part_id").agg(*sales, *service_moment_aggs())
+
+
 def inventory_detail(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Issues-only forecast plus service statistics, vendor and receipt
     profile per active part (37 columns)."""
