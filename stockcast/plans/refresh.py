@@ -28,8 +28,8 @@ from stockcast.plans.loads import (LedgerLoadStatus, appended_rows, load_statuse
 from stockcast.plans.reports import detail_from_tables, report_from_detail, tag_report_groups
 from stockcast.session import work_dir
 from stockcast.sources import files as fs
-from stockcast.sources.exports import (SNAPSHOT_EXPORT_FIELDS, parse_ledger_lines, parse_snapshot_lines,
-                                       read_export_folder)
+from stockcast.sources.exports import (SNAPSHOT_EXPORT_FIELDS, date_in_name, parse_ledger_lines,
+                                       parse_snapshot_lines, read_export_folder)
 from stockcast.sources.tables import Inventory
 from stockcast.sources.schemas import LEDGER_EXPORT_FIELDS, RECORD_COLUMNS, SNAPSHOT_COLUMNS
 from stockcast.sources.store import InventoryStore
@@ -223,13 +223,24 @@ def ingest_snapshot_folder(spark: SparkSession, store: InventoryStore, folder: s
     return result
 
 
-def report_export(spark: SparkSession, root: str, run_date: str = "2022-01-14", out_dir: str | None = None,
+def exports_as_of(inv: Inventory) -> str:
+    """The date of the newest export file in the tables (the day the data
+    was taken from the accounting system), or today when there is none.
+    One row per export file is aggregated; one date reaches the driver."""
+    names = inv.ledger_exports.select("file_name").unionByName(inv.on_hand_export.select("file_name"))
+    newest = names.distinct().agg(F.max(date_in_name("file_name")).alias("d")).first()["d"]
+    return (newest or _dt.date.today()).isoformat()
+
+
+def report_export(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
                   cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the dated four-section vendor report of the tables in ``root``
     to ``out_dir`` (by default a new folder under the session's working
-    folder) and return it as read back."""
+    folder) and return it as read back.  ``run_date`` defaults to the date of
+    the newest export in the tables."""
+    inv = Inventory(spark, root)
     out_dir = out_dir or work_dir(spark, "vendor-report")
-    return export_report(spark, Inventory(spark, root), out_dir, run_date, cfg)
+    return export_report(spark, inv, out_dir, run_date or exports_as_of(inv), cfg)
 
 
 def refresh_from_folders(spark: SparkSession, store: InventoryStore, ledger_folder: str, snapshot_folder: str,
