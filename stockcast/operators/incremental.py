@@ -63,17 +63,20 @@ def lines_above(parsed: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def consecutive_order(df: DataFrame, group_col: str, key: Column, name: str,
-                      rows_per_bucket: int = 2_000_000) -> DataFrame:
+                      rows_per_bucket: int = 2_000_000, sizes: dict | None = None) -> DataFrame:
     """Number the rows of each group 1, 2, ... in ascending ``key`` order.
 
     A group no larger than ``rows_per_bucket`` is numbered by one window.
     A larger group is first cut into key ranges at approximate quantiles,
     each range is numbered on its own and offset by the sizes of the ranges
     before it, so no task ever holds more than about ``rows_per_bucket`` rows.
-    Keys are expected to be unique within a group.
+    Keys are expected to be unique within a group.  ``sizes`` (rows per
+    group), when already known, saves counting them again.
     """
     keyed = df.withColumn("_key", key)
-    sizes = {r[group_col]: r["n"] for r in keyed.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if sizes is None:
+        sizes = {r[group_col]: r["n"] for r in
+                 keyed.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     big = {g: n for g, n in sizes.items() if n > rows_per_bucket}
     if not big:
         w = Window.partitionBy(group_col).orderBy("_key")

@@ -83,11 +83,13 @@ def load_statuses(plan: LedgerLoadPlan) -> list[LedgerLoadStatus]:
     return out
 
 
-def appended_rows(plan: LedgerLoadPlan, ok_ledgers: list[str]) -> DataFrame:
+def appended_rows(plan: LedgerLoadPlan, ok: list[LedgerLoadStatus]) -> DataFrame:
     """The new lines of the loadable ledgers, with ``load_order`` (1 = bottom
     line, the oldest) and the ``entry_no`` each will be stored under."""
-    rows = plan.new_lines.where(F.col("ledger").isin(ok_ledgers) if ok_ledgers else F.lit(False))
-    ordered = consecutive_order(rows, "ledger", -F.col("line_no"), "load_order")
+    names = [s.ledger for s in ok]
+    rows = plan.new_lines.where(F.col("ledger").isin(names) if names else F.lit(False))
+    ordered = consecutive_order(rows, "ledger", -F.col("line_no"), "load_order",
+                                sizes={s.ledger: s.new_lines for s in ok})
     return ordered.withColumn("entry_no", F.coalesce("max_entry_no", F.lit(0).cast("bigint")) + F.col("load_order"))
 
 
@@ -137,7 +139,7 @@ def ledger_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     not found, or whose new lines do not all parse, appends nothing."""
     inv = Inventory(spark, root)
     plan = plan_ledger_load(_ledgers(inv), inv.ledger_exports)
-    ok = [s.ledger for s in load_statuses(plan) if s.error is None]
+    ok = [s for s in load_statuses(plan) if s.error is None]
     return appended_rows(plan, ok).select(*APPEND_COLUMNS)
 
 
@@ -235,7 +237,7 @@ def replay_exports(spark: SparkSession, ledgers: dict[str, DataFrame], lines: Da
         status = load_statuses(plan)[0]
         if status.error is not None or status.new_lines == 0:
             continue
-        rows = appended_rows(plan, [ledger]).withColumn("load_order", F.col("load_order") + F.lit(done[ledger]))
+        rows = appended_rows(plan, [status]).withColumn("load_order", F.col("load_order") + F.lit(done[ledger]))
         top = rows.orderBy(F.col("line_no").asc()).select("entry_no", "part_id", "txn_date", "comment",
                                                           "original_qty").first()
         anchors[ledger] = {"ledger": ledger, "rows": a["rows"] + status.new_lines,

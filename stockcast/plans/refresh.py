@@ -77,17 +77,19 @@ def load_ledger_exports(spark: SparkSession, store: InventoryStore, lines: DataF
     batch = batch or uuid.uuid4().hex
     plan = plan_ledger_load(store.ledgers(), lines, files=files)
     statuses = load_statuses(plan)
-    logged = {(r["ledger"], r["file_name"]) for r in
-              store.load_log().select("ledger", "file_name").distinct().collect()}
+    # One row per loaded file reaches the driver.
+    per_file = store.load_log().groupBy("ledger", "file_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    logged = {(r["ledger"], r["file_name"]) for r in per_file}
     for s in statuses:
         if s.error:
             log.error("ledger %s not loaded: %s", s.ledger, s.error)
     _quarantine_ledger_lines(store, lines, [s.file_name for s in statuses if s.invalid_lines], batch)
-    ok = [s.ledger for s in statuses
+    ok = [s for s in statuses
           if s.error is None and s.new_lines > 0 and (s.ledger, s.file_name) not in logged]
     if ok:
-        prior = {r["ledger"]: r["n"] for r in
-                 store.load_log().groupBy("ledger").agg(F.count(F.lit(1)).alias("n")).collect()}
+        prior: dict[str, int] = {}
+        for r in per_file:
+            prior[r["ledger"]] = prior.get(r["ledger"], 0) + r["n"]
         staging = store.path(f"_staging/load-{batch}")
         rows = appended_rows(plan, ok)
         history = F.col("load_order") + F.coalesce(
@@ -96,8 +98,8 @@ def load_ledger_exports(spark: SparkSession, store: InventoryStore, lines: DataF
         rows.withColumn("history_order", history.cast("bigint")).withColumn("batch", F.lit(batch)) \
             .write.parquet(staging)
         staged = spark.read.parquet(staging)
-        for name in ok:
-            store.append_ledger(name, staged.where(F.col("ledger") == name))
+        for s in ok:
+            store.append_ledger(s.ledger, staged.where(F.col("ledger") == s.ledger))
         store.append_log(staged)
         fs.remove_own(spark, staging)
     return LoadResult(appended=appended_in_batch(store, batch), statuses=statuses)
