@@ -23,10 +23,22 @@ ANCHOR_FIELDS = ["part_id", "txn_date", "comment", "original_qty"]
 
 def ledger_anchor(ledger: DataFrame, name: str) -> DataFrame:
     """One row: the ledger's row count and its last loaded row (NULL fields
-    when the ledger is empty)."""
+    when the ledger is empty).
+
+    The count and the largest ``entry_no`` are read first (one column, one
+    number to the driver); the row itself is then fetched with an equality
+    filter on ``entry_no``, which Parquet row-group statistics prune, so the
+    wide columns of the ledger are not scanned.
+    """
+    stats = ledger.agg(F.count(F.lit(1)).alias("rows"), F.max("entry_no").alias("m")).first()
     last = F.max_by(F.struct("entry_no", *ANCHOR_FIELDS), F.col("entry_no"))
-    return (ledger.agg(F.count(F.lit(1)).alias("rows"), last.alias("a"))
-            .select(F.lit(name).alias("ledger"), "rows", "a.entry_no", *[f"a.{c}" for c in ANCHOR_FIELDS]))
+    if stats["m"] is None:
+        row = ledger.where(F.lit(False))
+    else:
+        row = ledger.where(F.col("entry_no") == F.lit(stats["m"]))
+    return (row.agg(last.alias("a"))
+            .select(F.lit(name).alias("ledger"), F.lit(stats["rows"]).cast("bigint").alias("rows"),
+                    "a.entry_no", *[f"a.{c}" for c in ANCHOR_FIELDS]))
 
 
 def anchor_matches(parsed: DataFrame, anchors: DataFrame) -> DataFrame:
