@@ -1,6 +1,6 @@
 """Forecast parameters.
 
-The defaults are the constants of the original inventory application: five
+The defaults are the standard settings of the purchasing reports: five
 calendar years 2017-2021, the trend multiplier 0.978 (the one-sided 80 % t value
 at 3 degrees of freedom), the mean multiplier 1.638 (the one-sided 90 % t value
 at 3 degrees of freedom), 365 days a year, the part-number prefixes of test and

@@ -101,7 +101,7 @@ def service_stats(issues: DataFrame, invoices: DataFrame) -> DataFrame:
     return finish_service_stats(service_moments(weighted_issues(issues, invoices)))
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- equivalent SQL -----------------------------------------------------------
 # The invoice number an issue comment cites, in standard SQL (DuckDB dialect).
 INVOICE_NUMBER_SQL = (
     "CASE WHEN comment IS NULL THEN NULL "
@@ -109,7 +109,7 @@ INVOICE_NUMBER_SQL = (
     "THEN CAST(regexp_extract(substr(comment, 11, 15), '^ *\\+?([0-9]+)', 1) AS BIGINT) "
     "WHEN regexp_matches(substr(comment, 11, 15), '^ *-[0-9]') THEN NULL ELSE 0 END")
 
-# Service statistics as the original report computes them: every issue joined
+# Service statistics stated directly, as a fan-out join: every issue joined
 # to every invoice row holding its number, then plain aggregates; the mean and
 # the variance are rounded half away from zero on exact whole-number moments.
 SERVICE_STATS_CTE_SQL = f"""

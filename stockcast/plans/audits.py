@@ -196,7 +196,7 @@ def vendor_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- equivalent SQL -----------------------------------------------------------
 _TAGGED_LEDGERS_SQL = ("SELECT 'issues' AS ledger, * FROM ic_issues UNION ALL "
                        "SELECT 'receipts', * FROM ic_receipts UNION ALL "
                        "SELECT 'adjustments', * FROM ic_adjustments")

@@ -27,11 +27,6 @@ from stockcast.operators.stock import attach_stock, available_quantity_col, days
 from stockcast.operators.trend import with_trend
 from stockcast.sources.tables import Inventory
 
-FORECAST_COLUMNS_HEAD = ["part_id", "description", "quantity", "up_days_remaining",
-                         "low_days_remaining", "avg_annual_sale", "up_annual", "low_annual",
-                         "up_avg", "low_avg"]
-
-
 def forecast_from_movements(parts: DataFrame, movements: DataFrame, on_hand: DataFrame,
                             cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 19-column forecast for any definition of demand movements.
@@ -311,9 +306,9 @@ def receipt_demand_balance(spark: SparkSession, root: str, cfg: ForecastConfig =
                                    F.col("demand_5y").cast("double")).alias("cover_ratio"))
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- equivalent SQL -----------------------------------------------------------
 # Standard SQL (DuckDB dialect) over the stored tables registered as views
-# under their own names.  Written in the application's original shape - one
+# under their own names.  Written in a different shape from the Spark plans - one
 # left join per year - so that tests compare two independent formulations.
 
 # Test and internal part prefixes, excluded in any case.

@@ -76,7 +76,7 @@ def customer_issue_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("part_id").alias("parts"), F.count_distinct("invoice_no").alias("invoices"))
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- equivalent SQL -----------------------------------------------------------
 _CITED_SQL = f"SELECT *, {INVOICE_NUMBER_SQL} AS invoice_no FROM ic_issues"
 
 INVOICE_NUMBER_PARSE_SQL = f"SELECT comment, {INVOICE_NUMBER_SQL} AS invoice_no FROM (SELECT DISTINCT comment FROM ic_issues) c"

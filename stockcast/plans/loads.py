@@ -260,7 +260,7 @@ def export_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- equivalent SQL -----------------------------------------------------------
 LATEST_EXPORT_FILE_SQL = """
 WITH f AS (SELECT file_name, count(*) AS lines
            FROM (SELECT file_name FROM ledger_exports UNION ALL SELECT file_name FROM on_hand_export) a

@@ -154,7 +154,7 @@ def service_stats(spark: SparkSession, root: str) -> DataFrame:
     return build_service_stats(inv.issues, inv.invoices)
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- equivalent SQL -----------------------------------------------------------
 _YEARS = range(2017, 2022)
 
 RECEIPT_PROFILE_CTE_SQL = f"""

@@ -59,13 +59,13 @@ SNAPSHOT_SCHEMA = T.StructType(
 SNAPSHOT_EXPORT_FIELDS = ["id"] + SNAPSHOT_COLUMNS[1:]
 
 PARTS_COLUMNS = ["part_id", "description", "vendor_id", "vendor_name"]
-INVOICE_COLUMNS = ["customer_id", "customer_name", "invoice_no", "invoice_date", "invoice_total"]
 
 
 def text_schema(fields: list[str]) -> T.StructType:
     """All-text schema for reading an export by position."""
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
+
 PARTS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PARTS_COLUMNS])
 
 INVOICES_SCHEMA = T.StructType([

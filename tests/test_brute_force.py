@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force pandas
+"""Queries without equivalent SQL, checked against brute-force pandas
 computations over the same sample tables."""
 
 from __future__ import annotations
