@@ -183,3 +183,74 @@ def test_approximations_within_allowance(spark, sf001):
     assert within5 >= 0.95 * len(exact)
     assert all(abs(ours[p] - e) <= 0.15 * e for p, e in exact.items())
     assert all(ours[p] == 0 for p, e in exact.items() if e == 0)
+
+
+def _py_int(text, bits=64):
+    import re
+    t = None if text is None else text.strip(" ")
+    if t is None or not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def _py_money(text):
+    import re
+    t = None if text is None else text.strip(" ")
+    return float(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t) else None
+
+
+def _py_date(text):
+    import datetime as dt
+    import re
+    t = None if text is None else text.strip(" ")
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t or "")
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ledger_export_parse_matches_python_rules(spark, folder):
+    from stockcast.plans.loads import ledger_export_parse
+    root = os.path.join(data_root(), folder)
+    lines = _pd(root, "ledger_exports").astype(object).where(lambda d: d.notna(), None)
+    ours = {(r["file_name"], r["line_no"]): r for r in ledger_export_parse(spark, root).collect()}
+    assert len(ours) == len(lines)
+    for rec in lines.to_dict("records"):
+        r = ours[(rec["file_name"], rec["line_no"])]
+        want = {"txn_type": _py_int(rec["type"], 32), "status": _py_int(rec["status"], 32),
+                "closes": _py_int(rec["closes"], 32), "txn_date": _py_date(rec["transaction_date"]),
+                "original_qty": _py_int(rec["original_qty"]), "remaining_qty": _py_int(rec["remaining_qty"]),
+                "actual_cost": _py_money(rec["actual_cost"]), "inventory_cost": _py_money(rec["inventory_cost"]),
+                "unit_price": _py_money(rec["unit_price"]), "cumulative_cost": _py_money(rec["cumulative_cost"])}
+        for k, v in want.items():
+            assert r[k] == v, (rec, k, r[k], v)
+        assert r["part_id"] == rec["id"] and r["comment"] == rec["comment"]
+        assert r["valid"] == (rec["id"] is not None and all(v is not None for v in want.values()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_export_parse_matches_python_rules(spark, folder):
+    import re
+    from decimal import ROUND_HALF_EVEN, Decimal
+    from stockcast.plans.loads import snapshot_export_parse
+    from stockcast.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_MONEY
+    root = os.path.join(data_root(), folder)
+    lines = _pd(root, "on_hand_export").astype(object).where(lambda d: d.notna(), None)
+    ours = {(r["file_name"], r["line_no"]): r for r in snapshot_export_parse(spark, root).collect()}
+    assert len(ours) == len(lines)
+    for rec in lines.to_dict("records"):
+        r = ours[(rec["file_name"], rec["line_no"])]
+        t = None if rec["on_hand_qty"] is None else rec["on_hand_qty"].strip(" ")
+        on_hand = (int(Decimal(t).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+                   if t is not None and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t) else None)
+        want = {"on_hand_qty": on_hand}
+        for c in SNAPSHOT_COLUMNS[2:]:
+            want[c] = _py_money(rec[c]) if c in SNAPSHOT_MONEY else _py_int(rec[c])
+        for k, v in want.items():
+            assert r[k] == v, (rec, k, r[k], v)
+        assert r["valid"] == (rec["id"] is not None and all(v is not None for v in want.values()))
