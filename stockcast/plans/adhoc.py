@@ -9,6 +9,8 @@ query.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.sources.tables import Inventory, register_views
@@ -27,11 +29,14 @@ GROUP BY p.vendor_id
 """
 
 
-def run_sql(spark: SparkSession, root: str, text: str = ISSUES_BY_VENDOR_SQL,
-            args: dict | None = None) -> DataFrame:
-    """Run ``text`` over the tables of ``root`` with named parameters ``args``."""
+# Parameters of the default statement: the last year of the forecast window.
+DEFAULT_ARGS = {"first_day": dt.date(2021, 1, 1), "last_day": dt.date(2021, 12, 31)}
+
+
+def run_sql(spark: SparkSession, root: str, text: str | None = None, args: dict | None = None) -> DataFrame:
+    """Run ``text`` (by default the issue activity per vendor over 2021) over
+    the tables of ``root`` with named parameters ``args``."""
     register_views(Inventory(spark, root))
-    if args is None and text is ISSUES_BY_VENDOR_SQL:
-        import datetime as dt
-        args = {"first_day": dt.date(2021, 1, 1), "last_day": dt.date(2021, 12, 31)}
+    if text is None:
+        text, args = ISSUES_BY_VENDOR_SQL, (args or DEFAULT_ARGS)
     return spark.sql(text, args=args)

@@ -129,3 +129,12 @@ def test_us_dates(spark, text, iso):
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(parse_us_date(F.col("t")).alias("d")).first()["d"]
     assert (got.isoformat() if got else None) == iso
+
+
+def test_run_sql_binds_parameters(spark, sf001):
+    import datetime as dt
+    from stockcast.plans.adhoc import run_sql
+    total = run_sql(spark, sf001).agg(F.sum("issue_lines")).first()[0]
+    one_day = run_sql(spark, sf001, "SELECT count(*) AS n FROM ic_issues WHERE txn_date = :d",
+                      {"d": dt.date(2021, 3, 1)}).first()["n"]
+    assert total > 0 and one_day >= 0
