@@ -323,8 +323,13 @@ DISTINCT_MOVEMENTS_SQL = (f"SELECT {RECORD_LIST_SQL} FROM ic_issues UNION "
                           f"SELECT {RECORD_LIST_SQL} FROM ic_adjustments")
 
 
-def forecast_ctes_sql(source_sql: str) -> str:
-    years = range(2017, 2022)
+def forecast_ctes_sql(source_sql: str, first_year: int = 2017, n: int = 5, t_trend: float = 0.978,
+                      t_mean: float = 1.638) -> str:
+    """CTEs yearly .. covered of the forecast over ``source_sql`` for the
+    years first_year .. first_year+n-1."""
+    years = range(first_year, first_year + n)
+    sx = n * (n + 1) // 2
+    a = n * (n * (n + 1) * (2 * n + 1) // 6) - sx * sx
     sales = ", ".join(f"CAST(coalesce(d{y}.q, 0) AS BIGINT) AS sale_{y}" for y in years)
     joins = "\n".join(f"  LEFT JOIN yearly d{y} ON d{y}.part_id = p.part_id AND d{y}.y = {y}" for y in years)
     nonzero = " OR ".join(f"sale_{y} <> 0" for y in years)
@@ -336,7 +341,7 @@ def forecast_ctes_sql(source_sql: str) -> str:
 yearly AS (
   SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q
   FROM ({source_sql}) s
-  WHERE txn_date BETWEEN DATE '2017-01-01' AND DATE '2021-12-31'
+  WHERE txn_date BETWEEN DATE '{first_year}-01-01' AND DATE '{first_year + n - 1}-12-31'
   GROUP BY part_id, year(txn_date)),
 matrix AS (
   SELECT p.part_id, p.description, p.vendor_id, p.vendor_name, {sales}
@@ -345,23 +350,24 @@ matrix AS (
   WHERE NOT {EXCLUDED_PREFIX_SQL}),
 active AS (SELECT * FROM matrix WHERE {nonzero}),
 moments AS (SELECT *, {sy} AS sy, {sxy} AS sxy, {sy2} AS sy2 FROM active),
-fit AS (SELECT *, 5 * sxy - 15 * sy AS b, 5 * sy2 - sy * sy AS c FROM moments),
+fit AS (SELECT *, {n} * sxy - {sx} * sy AS b, {n} * sy2 - sy * sy AS c FROM moments),
 stats AS (
-  SELECT *, CAST(b AS DOUBLE) / 50 AS slope,
-         greatest(0.0, CAST(50 * c - b * b AS DOUBLE) / 250) AS sse,
-         CAST(c AS DOUBLE) / 5 AS sst
+  SELECT *, CAST(b AS DOUBLE) / {a} AS slope,
+         greatest(0.0, CAST({a} * c - b * b AS DOUBLE) / {n * a}) AS sse,
+         CAST(c AS DOUBLE) / {n} AS sst
   FROM fit),
 stats2 AS (
-  SELECT *, (CAST(sy AS DOUBLE) - slope * 15) / 5 AS intercept, sqrt(sse / 30) AS se,
-         CASE WHEN c = 0 THEN NULL ELSE CAST((20000 * b * b + 50 * c) // (100 * c) AS DOUBLE) / 10000 END AS r2,
-         round(CAST(sy AS DOUBLE) / 5, 2) AS avg_annual_sale
+  SELECT *, (CAST(sy AS DOUBLE) - slope * {sx}) / {n} AS intercept, sqrt(sse / {(n - 2) * a / n}) AS se,
+         CASE WHEN c = 0 THEN NULL
+              ELSE CAST((20000 * b * b + {a} * c) // ({2 * a} * c) AS DOUBLE) / 10000 END AS r2,
+         round(CAST(sy AS DOUBLE) / {n}, 2) AS avg_annual_sale
   FROM stats),
 bounds AS (
   SELECT *, round(se, 2) AS std_error,
-         round(6 * (slope + 0.978 * se) + intercept, 2) AS up_annual,
-         round(6 * (slope - 0.978 * se) + intercept, 2) AS low_annual,
-         round(avg_annual_sale + 1.638 * se, 2) AS up_avg,
-         round(avg_annual_sale - 1.638 * se, 2) AS low_avg
+         round({n + 1} * (slope + {t_trend} * se) + intercept, 2) AS up_annual,
+         round({n + 1} * (slope - {t_trend} * se) + intercept, 2) AS low_annual,
+         round(avg_annual_sale + {t_mean} * se, 2) AS up_avg,
+         round(avg_annual_sale - {t_mean} * se, 2) AS low_avg
   FROM stats2),
 stocked AS (
   SELECT b.*, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity
@@ -476,3 +482,22 @@ v AS (SELECT vendor_id, count(*) AS parts, count(quantity) AS with_stock, CAST(s
 SELECT *, CASE WHEN up_annual = 0 THEN NULL ELSE round(quantity / (up_annual / 365), 0) END AS up_days_remaining,
        CASE WHEN low_annual = 0 THEN NULL ELSE round(quantity / (low_annual / 365), 0) END AS low_days_remaining
 FROM v"""
+
+FORECAST_WINDOW_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL, 2018, 4, 1.061, 1.886)}
+SELECT part_id, slope, intercept, r2, avg_annual_sale AS mean_annual, up_annual AS up_next,
+       low_annual AS low_next, up_avg AS up_mean, low_avg AS low_mean
+FROM bounds"""
+
+FORECAST_BACKTEST_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL, 2017, 4, 1.061, 1.886)},
+act AS (SELECT part_id, sum(original_qty) AS q FROM ({DISTINCT_MOVEMENTS_SQL}) m
+        WHERE txn_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31' GROUP BY part_id),
+checked AS (
+  SELECT b.part_id, b.up_annual AS up_next, b.low_annual AS low_next,
+         CAST(coalesce(a.q, 0) AS BIGINT) AS actual_2021
+  FROM bounds b LEFT JOIN act a ON a.part_id = b.part_id)
+SELECT part_id, up_next, low_next, actual_2021,
+       (low_next <= actual_2021 AND actual_2021 <= up_next) AS inside,
+       CASE WHEN low_next <= actual_2021 AND actual_2021 <= up_next THEN 0.0
+            WHEN actual_2021 < low_next THEN actual_2021 - low_next
+            ELSE actual_2021 - up_next END AS miss
+FROM checked"""
