@@ -323,52 +323,60 @@ DISTINCT_MOVEMENTS_SQL = (f"SELECT {RECORD_LIST_SQL} FROM ic_issues UNION "
                           f"SELECT {RECORD_LIST_SQL} FROM ic_adjustments")
 
 
-def forecast_ctes_sql(source_sql: str, first_year: int = 2017, n: int = 5, t_trend: float = 0.978,
-                      t_mean: float = 1.638) -> str:
-    """CTEs yearly .. covered of the forecast over ``source_sql`` for the
-    years first_year .. first_year+n-1."""
-    years = range(first_year, first_year + n)
+def trend_ctes_sql(source: str, years: range, t_trend: float, t_mean: float, prefix: str = "") -> str:
+    """CTEs <prefix>moments .. <prefix>bounds: the trend, its bounds and the
+    fit statistics of the ``sale_<year>`` columns of the CTE ``source``."""
+    n = len(years)
     sx = n * (n + 1) // 2
     a = n * (n * (n + 1) * (2 * n + 1) // 6) - sx * sx
-    sales = ", ".join(f"CAST(coalesce(d{y}.q, 0) AS BIGINT) AS sale_{y}" for y in years)
-    joins = "\n".join(f"  LEFT JOIN yearly d{y} ON d{y}.part_id = p.part_id AND d{y}.y = {y}" for y in years)
-    nonzero = " OR ".join(f"sale_{y} <> 0" for y in years)
     h = [f"CAST(sale_{y} AS HUGEINT)" for y in years]
     sy = " + ".join(h)
     sxy = " + ".join(f"{k} * {v}" for k, v in enumerate(h, start=1))
     sy2 = " + ".join(f"{v} * {v}" for v in h)
+    p = prefix
     return f"""
-yearly AS (
-  SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q
-  FROM ({source_sql}) s
-  WHERE txn_date BETWEEN DATE '{first_year}-01-01' AND DATE '{first_year + n - 1}-12-31'
-  GROUP BY part_id, year(txn_date)),
-matrix AS (
-  SELECT p.part_id, p.description, p.vendor_id, p.vendor_name, {sales}
-  FROM ic_parts p
-{joins}
-  WHERE NOT {EXCLUDED_PREFIX_SQL}),
-active AS (SELECT * FROM matrix WHERE {nonzero}),
-moments AS (SELECT *, {sy} AS sy, {sxy} AS sxy, {sy2} AS sy2 FROM active),
-fit AS (SELECT *, {n} * sxy - {sx} * sy AS b, {n} * sy2 - sy * sy AS c FROM moments),
-stats AS (
+{p}moments AS (SELECT *, {sy} AS sy, {sxy} AS sxy, {sy2} AS sy2 FROM {source}),
+{p}fit AS (SELECT *, {n} * sxy - {sx} * sy AS b, {n} * sy2 - sy * sy AS c FROM {p}moments),
+{p}stats AS (
   SELECT *, CAST(b AS DOUBLE) / {a} AS slope,
          greatest(0.0, CAST({a} * c - b * b AS DOUBLE) / {n * a}) AS sse,
          CAST(c AS DOUBLE) / {n} AS sst
-  FROM fit),
-stats2 AS (
+  FROM {p}fit),
+{p}stats2 AS (
   SELECT *, (CAST(sy AS DOUBLE) - slope * {sx}) / {n} AS intercept, sqrt(sse / {(n - 2) * a / n}) AS se,
          CASE WHEN c = 0 THEN NULL
               ELSE CAST((20000 * b * b + {a} * c) // ({2 * a} * c) AS DOUBLE) / 10000 END AS r2,
          round(CAST(sy AS DOUBLE) / {n}, 2) AS avg_annual_sale
-  FROM stats),
-bounds AS (
+  FROM {p}stats),
+{p}bounds AS (
   SELECT *, round(se, 2) AS std_error,
          round({n + 1} * (slope + {t_trend} * se) + intercept, 2) AS up_annual,
          round({n + 1} * (slope - {t_trend} * se) + intercept, 2) AS low_annual,
          round(avg_annual_sale + {t_mean} * se, 2) AS up_avg,
          round(avg_annual_sale - {t_mean} * se, 2) AS low_avg
-  FROM stats2),
+  FROM {p}stats2)"""
+
+
+def forecast_ctes_sql(source_sql: str, first_year: int = 2017, n: int = 5, t_trend: float = 0.978,
+                      t_mean: float = 1.638) -> str:
+    """CTEs yearly .. covered of the forecast over ``source_sql`` for the
+    years first_year .. first_year+n-1."""
+    years = range(first_year, first_year + n)
+    sales = ", ".join(f"CAST(coalesce(d{y}.q, 0) AS BIGINT) AS sale_{y}" for y in years)
+    joins = "\n".join(f"  LEFT JOIN yearly d{y} ON d{y}.part_id = p.part_id AND d{y}.y = {y}" for y in years)
+    nonzero = " OR ".join(f"sale_{y} <> 0" for y in years)
+    return f"""
+yearly AS (
+  SELECT part_id, year(txn_date) AS y, sum(original_qty) AS q
+  FROM ({source_sql}) s
+  WHERE txn_date BETWEEN DATE '{first_year}-01-01' AND DATE '{first_year + n - 1}-12-31'
+  GROUP BY part_id, year(txn_date)),
+matrix AS (
+  SELECT p.part_id, p.description, p.vendor_id, p.vendor_name, {sales}
+  FROM ic_parts p
+{joins}
+  WHERE NOT {EXCLUDED_PREFIX_SQL}),
+active AS (SELECT * FROM matrix WHERE {nonzero}),{trend_ctes_sql("active", years, t_trend, t_mean)},
 stocked AS (
   SELECT b.*, o.on_hand_qty + o.on_order_qty - o.committed_qty AS quantity
   FROM bounds b LEFT JOIN ic_on_hand o ON o.part_id = b.part_id),
@@ -501,3 +509,12 @@ SELECT part_id, up_next, low_next, actual_2021,
             WHEN actual_2021 < low_next THEN actual_2021 - low_next
             ELSE actual_2021 - up_next END AS miss
 FROM checked"""
+
+VENDOR_DEMAND_TREND_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)},
+per_vendor AS (
+  SELECT vendor_id, count(*) AS parts,
+         {", ".join(f"CAST(sum(sale_{y}) AS BIGINT) AS sale_{y}" for y in range(2017, 2022))}
+  FROM active GROUP BY vendor_id),{trend_ctes_sql("per_vendor", range(2017, 2022), 0.978, 1.638, "v_")}
+SELECT vendor_id, parts, sale_2017, sale_2018, sale_2019, sale_2020, sale_2021, slope, intercept, r2, std_error,
+       up_annual, low_annual
+FROM v_bounds"""
