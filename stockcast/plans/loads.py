@@ -19,7 +19,7 @@ from stockcast.operators.incremental import (anchor_matches, consecutive_order,
 from stockcast.operators.stock import available_quantity_col
 from stockcast.sources.exports import (LEDGER_KEYWORDS, date_in_name, newest_files, parse_ledger_lines,
                                        parse_snapshot_lines, target_of)
-from stockcast.sources.schemas import RECORD_COLUMNS, SNAPSHOT_COLUMNS
+from stockcast.sources.schemas import RECORD_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_MONEY
 from stockcast.sources.tables import LEDGERS, Inventory
 
 APPEND_COLUMNS = ["ledger", "line_no", "load_order"] + RECORD_COLUMNS
@@ -282,3 +282,54 @@ LEDGER_ANCHOR_SQL = " UNION ALL ".join(
     f"a.comment, a.original_qty FROM (SELECT 1 AS one) d "
     f"LEFT JOIN (SELECT * FROM ic_{name} ORDER BY entry_no DESC LIMIT 1) a ON true"
     for name in LEDGERS)
+
+
+def _int_sql(col: str, type_name: str = "BIGINT") -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({col}) AS {type_name}) END")
+
+
+def _money_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+([.][0-9]+)?') "
+            f"THEN TRY_CAST(trim({col}) AS DOUBLE) END")
+
+
+_US_DATE_SQL = (
+    "CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN "
+    "TRY_CAST(concat(split_part(trim(transaction_date), '/', 3), '-', "
+    "lpad(split_part(trim(transaction_date), '/', 1), 2, '0'), '-', "
+    "lpad(split_part(trim(transaction_date), '/', 2), 2, '0')) AS DATE) END")
+
+LEDGER_EXPORT_PARSE_SQL = f"""
+WITH typed AS (
+  SELECT file_name, line_no,
+         CASE WHEN contains(file_name, 'IC ISSUES') THEN 'issues'
+              WHEN contains(file_name, 'IC RECEIPTS') THEN 'receipts'
+              WHEN contains(file_name, 'IC ADJUSTMENTS') THEN 'adjustments' END AS ledger,
+         id AS part_id, {_int_sql("type", "INTEGER")} AS txn_type, {_int_sql("status", "INTEGER")} AS status,
+         {_int_sql("closes", "INTEGER")} AS closes, {_US_DATE_SQL} AS txn_date,
+         {_int_sql("original_qty")} AS original_qty, {_int_sql("remaining_qty")} AS remaining_qty,
+         {_money_sql("actual_cost")} AS actual_cost, {_money_sql("inventory_cost")} AS inventory_cost,
+         {_money_sql("unit_price")} AS unit_price, {_money_sql("cumulative_cost")} AS cumulative_cost,
+         comment
+  FROM ledger_exports)
+SELECT *, (part_id IS NOT NULL AND txn_type IS NOT NULL AND status IS NOT NULL AND closes IS NOT NULL
+           AND txn_date IS NOT NULL AND original_qty IS NOT NULL AND remaining_qty IS NOT NULL
+           AND actual_cost IS NOT NULL AND inventory_cost IS NOT NULL AND unit_price IS NOT NULL
+           AND cumulative_cost IS NOT NULL) AS valid
+FROM typed"""
+
+_SNAPSHOT_FIGURES_SQL = SNAPSHOT_COLUMNS[2:]
+
+SNAPSHOT_EXPORT_PARSE_SQL = f"""
+WITH typed AS (
+  SELECT file_name, line_no, id AS part_id,
+         CASE WHEN regexp_full_match(trim(on_hand_qty), '[+-]?[0-9]+([.][0-9]+)?')
+              THEN TRY_CAST(round_even(TRY_CAST(trim(on_hand_qty) AS DECIMAL(38, 10)), 0) AS BIGINT) END
+           AS on_hand_qty,
+         {", ".join(f"{_money_sql(c) if c in SNAPSHOT_MONEY else _int_sql(c)} AS {c}"
+                    for c in _SNAPSHOT_FIGURES_SQL)}
+  FROM on_hand_export)
+SELECT *, (part_id IS NOT NULL AND on_hand_qty IS NOT NULL AND
+           {" AND ".join(f"{c} IS NOT NULL" for c in _SNAPSHOT_FIGURES_SQL)}) AS valid
+FROM typed"""
