@@ -333,3 +333,49 @@ WITH typed AS (
 SELECT *, (part_id IS NOT NULL AND on_hand_qty IS NOT NULL AND
            {" AND ".join(f"{c} IS NOT NULL" for c in _SNAPSHOT_FIGURES_SQL)}) AS valid
 FROM typed"""
+
+# The newest export of each ledger against the ledger's last stored row.
+_LOAD_STATE_CTES_SQL = f"""
+parsed AS ({LEDGER_EXPORT_PARSE_SQL}),
+anchors AS ({LEDGER_ANCHOR_SQL}),
+newest AS (SELECT target AS ledger, file_name FROM ({LATEST_EXPORT_FILE_SQL}) f WHERE target <> 'on_hand'),
+cur AS (SELECT p.* FROM parsed p JOIN newest n ON n.ledger = p.ledger AND n.file_name = p.file_name),
+matches AS (
+  SELECT c.ledger, min(c.line_no) AS match_line_no
+  FROM cur c JOIN anchors a ON a.ledger = c.ledger AND c.part_id = a.part_id AND c.txn_date = a.txn_date
+       AND c.comment = a.comment AND c.original_qty = a.original_qty
+  GROUP BY c.ledger),
+state AS (
+  SELECT n.ledger, n.file_name, a.rows, a.txn_date AS anchor_date, m.match_line_no
+  FROM newest n JOIN anchors a ON a.ledger = n.ledger LEFT JOIN matches m ON m.ledger = n.ledger),
+above AS (
+  SELECT c.*, s.anchor_date FROM cur c JOIN state s ON s.ledger = c.ledger
+  WHERE s.rows = 0 OR c.line_no < s.match_line_no)"""
+
+ANCHOR_MATCH_POSITION_SQL = f"""WITH {_LOAD_STATE_CTES_SQL}
+SELECT s.ledger, s.file_name, s.match_line_no,
+       CASE WHEN s.rows = 0 THEN (SELECT count(*) FROM ledger_exports e WHERE e.file_name = s.file_name)
+            WHEN s.match_line_no IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM ledger_exports e
+                  WHERE e.file_name = s.file_name AND e.line_no < s.match_line_no) END AS new_lines
+FROM state s"""
+
+BACKDATED_EXPORT_LINES_SQL = f"""WITH {_LOAD_STATE_CTES_SQL}
+SELECT ledger, line_no, part_id, txn_date, original_qty, CAST(anchor_date - txn_date AS INTEGER) AS days_late
+FROM above WHERE valid AND txn_date < anchor_date"""
+
+EXPORT_REPEATED_LINES_SQL = f"""WITH {_LOAD_STATE_CTES_SQL}
+SELECT ledger, part_id, txn_date, original_qty, list_sort(list(line_no)) AS line_nos
+FROM above WHERE valid
+GROUP BY ledger, part_id, txn_type, status, closes, txn_date, original_qty, remaining_qty, actual_cost,
+         inventory_cost, unit_price, cumulative_cost, comment
+HAVING count(*) >= 2"""
+
+LEDGER_INCREMENTAL_LOAD_SQL = f"""WITH {_LOAD_STATE_CTES_SQL},
+ok AS (SELECT s.ledger FROM state s
+       WHERE (s.rows = 0 OR s.match_line_no IS NOT NULL)
+         AND NOT EXISTS (SELECT 1 FROM above b WHERE b.ledger = s.ledger AND NOT b.valid))
+SELECT ledger, line_no, row_number() OVER (PARTITION BY ledger ORDER BY line_no DESC) AS load_order,
+       part_id, txn_type, status, closes, txn_date, original_qty, remaining_qty, actual_cost, inventory_cost,
+       unit_price, cumulative_cost, comment
+FROM above WHERE ledger IN (SELECT ledger FROM ok)"""
