@@ -278,3 +278,15 @@ ever AS (SELECT part_id, count(*) AS n FROM ic_receipts GROUP BY part_id)
 SELECT c.part_id, c.vendor_id, coalesce(e.n, 0) AS receipt_lines_ever
 FROM covered c LEFT JOIN ever e ON e.part_id = c.part_id
 WHERE NOT EXISTS (SELECT 1 FROM rp WHERE rp.part_id = c.part_id)"""
+
+DUPLICATE_LEDGER_ROWS_SQL = f"""
+WITH per_ledger AS (
+  SELECT ledger, {", ".join(RECORD_COLUMNS)}, count(*) AS copies, list_sort(list(entry_no)) AS entry_nos
+  FROM ({_TAGGED_LEDGERS_SQL}) l GROUP BY ledger, {", ".join(RECORD_COLUMNS)})
+SELECT ledger, part_id, txn_date, original_qty, comment, copies, entry_nos FROM per_ledger WHERE copies >= 2
+UNION ALL
+SELECT 'issues+adjustments', i.part_id, i.txn_date, i.original_qty, i.comment, i.copies + a.copies,
+       list_sort(list_concat(i.entry_nos, a.entry_nos))
+FROM per_ledger i JOIN per_ledger a
+  ON i.ledger = 'issues' AND a.ledger = 'adjustments'
+ AND {" AND ".join(f"i.{c} IS NOT DISTINCT FROM a.{c}" for c in RECORD_COLUMNS)}"""

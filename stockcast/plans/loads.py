@@ -379,3 +379,53 @@ SELECT ledger, line_no, row_number() OVER (PARTITION BY ledger ORDER BY line_no
        part_id, txn_type, status, closes, txn_date, original_qty, remaining_qty, actual_cost, inventory_cost,
        unit_price, cumulative_cost, comment
 FROM above WHERE ledger IN (SELECT ledger FROM ok)"""
+
+_NEWEST_SNAPSHOT_SQL = f"""
+snap_parsed AS ({SNAPSHOT_EXPORT_PARSE_SQL}),
+snap_newest AS (SELECT file_name FROM ({LATEST_EXPORT_FILE_SQL}) f WHERE target = 'on_hand'),
+snap_new AS (SELECT p.* FROM snap_parsed p JOIN snap_newest n ON n.file_name = p.file_name)"""
+
+SNAPSHOT_CHANGE_SET_SQL = f"""WITH {_NEWEST_SNAPSHOT_SQL},
+fresh AS (SELECT * FROM snap_new WHERE valid)
+SELECT coalesce(o.part_id, f.part_id) AS part_id,
+       CASE WHEN f.part_id IS NULL THEN 'removed' WHEN o.part_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.on_hand_qty + o.on_order_qty - o.committed_qty AS old_quantity,
+       f.on_hand_qty + f.on_order_qty - f.committed_qty AS new_quantity
+FROM ic_on_hand o FULL JOIN fresh f ON o.part_id = f.part_id
+WHERE o.part_id IS NULL OR f.part_id IS NULL
+   OR {" OR ".join(f"o.{c} IS DISTINCT FROM f.{c}" for c in SNAPSHOT_COLUMNS[1:])}"""
+
+SNAPSHOT_REPLACE_SQL = f"""WITH {_NEWEST_SNAPSHOT_SQL},
+bad AS (SELECT count(*) AS n FROM snap_new WHERE NOT valid)
+SELECT {", ".join(SNAPSHOT_COLUMNS)} FROM snap_new WHERE (SELECT n FROM bad) = 0
+UNION ALL
+SELECT {", ".join(SNAPSHOT_COLUMNS)} FROM ic_on_hand WHERE (SELECT n FROM bad) > 0"""
+
+_LEDGER_FIELD_CHECKS_SQL = [("id", "part_id"), ("type", "txn_type"), ("status", "status"), ("closes", "closes"),
+                            ("transaction_date", "txn_date"), ("original_qty", "original_qty"),
+                            ("remaining_qty", "remaining_qty"), ("actual_cost", "actual_cost"),
+                            ("inventory_cost", "inventory_cost"), ("unit_price", "unit_price"),
+                            ("cumulative_cost", "cumulative_cost")]
+
+EXPORT_LINE_AUDIT_SQL = f"""
+WITH parsed AS ({LEDGER_EXPORT_PARSE_SQL}),
+anchors AS ({LEDGER_ANCHOR_SQL}),
+file_match AS (
+  SELECT p.file_name, min(p.line_no) AS m
+  FROM parsed p JOIN anchors a ON a.ledger = p.ledger AND p.part_id = a.part_id AND p.txn_date = a.txn_date
+       AND p.comment = a.comment AND p.original_qty = a.original_qty
+  GROUP BY p.file_name),
+snap AS ({SNAPSHOT_EXPORT_PARSE_SQL})
+SELECT p.file_name, p.line_no,
+       list_filter([{", ".join(f"CASE WHEN p.{c} IS NULL THEN '{f}' END" for f, c in _LEDGER_FIELD_CHECKS_SQL)}],
+                   lambda x: x IS NOT NULL) AS bad_fields,
+       CASE WHEN a.rows = 0 OR p.line_no < fm.m THEN 'new' ELSE 'old' END AS position
+FROM parsed p JOIN anchors a ON a.ledger = p.ledger LEFT JOIN file_match fm ON fm.file_name = p.file_name
+WHERE NOT p.valid
+UNION ALL
+SELECT s.file_name, s.line_no,
+       list_filter([CASE WHEN s.part_id IS NULL THEN 'id' END,
+                    {", ".join(f"CASE WHEN s.{c} IS NULL THEN '{c}' END" for c in SNAPSHOT_COLUMNS[1:])}],
+                   lambda x: x IS NOT NULL),
+       'new'
+FROM snap s WHERE NOT s.valid"""

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.plans.loads import (LedgerLoadStatus, appended_rows, load_statuses, newest_snapshot_lines,
                                    plan_ledger_load)
-from stockcast.plans.reports import detail_from_tables, report_from_detail, tag_report_groups
+from stockcast.plans.reports import (VENDOR_REPORTS_CTE_SQL, detail_from_tables, report_from_detail,
+                                     tag_report_groups)
 from stockcast.session import work_dir
 from stockcast.sources import files as fs
 from stockcast.sources.exports import (SNAPSHOT_EXPORT_FIELDS, date_in_name, parse_ledger_lines,
@@ -255,3 +256,8 @@ def refresh_from_folders(spark: SparkSession, store: InventoryStore, ledger_fold
         ingest_export_folder(spark, store, ledger_folder, archive_dir, numbered)
         ingest_snapshot_folder(spark, store, snapshot_folder, archive_dir, numbered)
     return export_report(spark, store, out_dir, run_date, cfg)
+
+
+# --- equivalent SQL -----------------------------------------------------------
+REPORT_EXPORT_SQL = f"""WITH {VENDOR_REPORTS_CTE_SQL}
+SELECT '2022-01-14' AS run_date, * FROM sections"""
