@@ -121,13 +121,18 @@ class InventoryStore:
 
     # -- setting up ----------------------------------------------------
     @classmethod
-    def create(cls, inv: Inventory, root: str) -> "InventoryStore":
-        """A store holding the tables of ``inv`` (master data, ledgers and the
-        snapshot as version 1)."""
+    def create(cls, inv: Inventory, root: str,
+               parts: tuple[str, ...] = ("master", "ledgers", "snapshot")) -> "InventoryStore":
+        """A store holding the tables of ``inv``: master data (parts and
+        invoices), the three ledgers and the snapshot as version 1, or only
+        the ``parts`` named."""
         store = cls(inv.spark, root)
-        inv.parts.write.parquet(store.path("parts"))
-        inv.invoices.write.parquet(store.path("invoices"))
-        for name in LEDGERS:
-            inv.ledger(name).select(*LEDGER_SCHEMA.fieldNames()).write.parquet(store.path(name))
-        store.write_snapshot(inv.on_hand)
+        if "master" in parts:
+            inv.parts.write.parquet(store.path("parts"))
+            inv.invoices.write.parquet(store.path("invoices"))
+        if "ledgers" in parts:
+            for name in LEDGERS:
+                inv.ledger(name).select(*LEDGER_SCHEMA.fieldNames()).write.parquet(store.path(name))
+        if "snapshot" in parts:
+            store.write_snapshot(inv.on_hand)
         return store
