@@ -152,9 +152,18 @@ def _calibrate(score: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
+def verdicts(texts: list[bytes], model: QualityModel | None, keep_probability: float) -> dict[str, np.ndarray]:
+    """Counts, probability of being good (1 without a model) and verdict of every text."""
+    words = Words(texts)
+    counts = text_counts(texts, words)
+    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
+    good = model.probability(scores(words, model.weights)) if model else np.ones(len(texts))
+    return {**counts, "base_failed": failed, "good_probability": good, "kept": ~failed & (good >= keep_probability)}
+
+
 def judge(docs: DataFrame, model: QualityModel | None, keep_probability: float = KEEP_PROBABILITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the counts, ``base_failed``,
-    ``good_probability`` (NULL without a model) and ``kept``.
+    ``good_probability`` (1 without a model) and ``kept``.
 
     A NULL or blank text has no words and fails.  Repeated rows are judged
     alike; other columns are not read.
@@ -162,18 +171,22 @@ def judge(docs: DataFrame, model: QualityModel | None, keep_probability: float =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for part, texts in text_slices(batches):
-            words = Words(texts)
-            counts = text_counts(texts, words)
-            failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
-            good = model.probability(scores(words, model.weights)) if model else np.ones(len(texts))
-            columns = {"doc_id": part.column("doc_id"), **counts, "base_failed": failed,
-                       "good_probability": good if model else pa.nulls(len(texts), pa.float64()),
-                       "kept": ~failed & (good >= keep_probability)}
-            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
+            found = verdicts(texts, shared.value, keep_probability)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
              "base_failed boolean, good_probability double, kept boolean")
+
+
+def keep_good(docs: DataFrame, model: QualityModel | None, keep_probability: float = KEEP_PROBABILITY) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_slices(batches):
+            yield part.filter(pa.array(verdicts(texts, shared.value, keep_probability)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

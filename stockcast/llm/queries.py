@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import bpe, decontamination, language, quality, secrets, sharding, token_files
+from stockcast.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, secrets, sharding, token_files
 from stockcast.session import work_dir
 
 #: The id that ends each document in token files.
@@ -94,3 +94,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     placed = sharding.assign_shards(table(spark, tables_dir, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by four-word shingles; the one with
+    the smallest id is kept."""
+    return near_duplicates.find_near_duplicates(table(spark, tables_dir, "documents"), length=4).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed forms and all spans."""
+    docs, spans = table(spark, tables_dir, "documents"), F.col("spans")
+    known = F.filter(spans, lambda s: s["known"])
+    return personal_data.find_personal_data(docs, personal_data.learn_field(docs)).select(
+        "doc_id", *(_counted(known, k).alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans"))

@@ -114,6 +114,20 @@ def _text_spans(text: bytes, pieces: list[tuple[int, bytes]], point) -> list[tup
     return sorted(spans)
 
 
+def secret_spans(texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
+    """(start, position of the kind in ``KINDS``, end) of every secret in every text, sorted."""
+    words = Words(texts)
+    points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+    long = np.flatnonzero(words.end - words.start >= 16)
+    owner = np.searchsorted(words.text_start, words.start[long], side="right") - 1
+    pieces: list[list[tuple[int, bytes]]] = [[] for _ in texts]
+    for i, lo, hi in zip(owner.tolist(), words.start[long].tolist(), words.end[long].tolist(), strict=True):
+        at = int(words.text_start[i])
+        pieces[i].append((lo - at, texts[i][lo - at:hi - at]))
+    return [_text_spans(text, pieces[i], lambda b, first=int(words.text_start[i]): int(points[first + b] - points[first]))
+            for i, text in enumerate(texts)]
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every whole text: kind, start and end in
     code points (end exclusive), by start, then kind as in ``KINDS``.
@@ -126,20 +140,35 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            words = Words(texts)
-            points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-            long = np.flatnonzero(words.end - words.start >= 16)
-            owner = np.searchsorted(words.text_start, words.start[long], side="right") - 1
-            pieces: list[list[tuple[int, bytes]]] = [[] for _ in texts]
-            for i, lo, hi in zip(owner.tolist(), words.start[long].tolist(), words.end[long].tolist(), strict=True):
-                at = int(words.text_start[i])
-                pieces[i].append((lo - at, texts[i][lo - at:hi - at]))
-            found = []
-            for i, text in enumerate(texts):
-                first = int(words.text_start[i])
-                spans = _text_spans(text, pieces[i], lambda b, first=first: int(points[first + b] - points[first]))
-                found.append([{"kind": KINDS[k], "start": lo, "end": hi} for lo, k, hi in spans])
+            found = [[{"kind": KINDS[k], "start": lo, "end": hi} for lo, k, hi in spans] for spans in secret_spans(texts)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(kinds))], ["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, spans array<struct<kind: string, start: long, end: long>>")
+
+
+def without_spans(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with ``[SECRET]`` for every secret; overlapping ones give one."""
+    out, done = [], 0
+    for start, _, end in spans:
+        if start >= done:
+            out += [text[done:start], "[SECRET]"]
+        done = max(done, end)
+    return "".join([*out, text[done:]])
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with all their columns; in ``text`` every secret is
+    replaced.  Texts without secrets, NULL included, stay as they are."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            found = secret_spans(texts)
+            if any(found):
+                column = rows.column(place)
+                clean = [without_spans(t.decode("utf-8", "replace"), s) if s else v for t, s, v in zip(texts, found, column.to_pylist(), strict=True)]
+                rows = rows.set_column(place, rows.schema.field(place), pa.array(clean, column.type))
+            yield rows
+
+    return docs.mapInArrow(run, docs.schema)
