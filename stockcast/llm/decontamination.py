@@ -28,13 +28,15 @@ WINDOW_WORDS = 10
 BLOCK_WINDOWS = 200_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Runs of lower-case letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII characters that are neither letters nor digits end a word.
+BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words_of(text: Column) -> Column:
-    """Words of a text with A-Z in lower case; NULL has none."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    """Words of a text with A-Z in lower case: runs of letters, digits and
+    characters beyond ASCII.  NULL has none."""
+    spaced = F.translate(text, UPPER + BETWEEN, LOWER + " " * len(BETWEEN))
+    return F.coalesce(F.array_remove(F.split(spaced, " "), ""), F.array().cast("array<string>"))
 
 
 def item_windows(items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
