@@ -34,6 +34,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(lo, hi - lo), [t or b"" for t in texts.slice(lo, hi - lo).to_pylist()]
 
 
+def make_room(table: dict, most: int) -> None:
+    """When a table of remembered words is full, keep its first quarter: what
+    is met first is mostly what is frequent."""
+    if len(table) >= most:
+        for key in list(table)[most // 4:]:
+            del table[key]
+
+
 def int_lists(packed: list[bytes], dtype=np.int32) -> pa.Array:
     """A list column from the packed little-endian integers of each row."""
     width = np.dtype(dtype).itemsize

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from stockcast.llm.batches import int_lists, text_slices
+from stockcast.llm.batches import int_lists, make_room, text_slices
 
-#: Words remembered by one worker (some 100 bytes each); when full, it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words remembered by one worker (some 200 bytes each).
+REMEMBERED_WORDS = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -68,12 +68,10 @@ class WordEncoder(dict):
                 continue
             for word in self.split_words(self.normal(part)):
                 if word not in self.words:
-                    if len(self.words) >= REMEMBERED_WORDS:
-                        self.words.clear()
+                    make_room(self.words, REMEMBERED_WORDS)
                     self.words[word] = self.merge(word.encode())
                 ids += self.words[word]
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+        make_room(self, REMEMBERED_WORDS)
         self[piece] = packed = np.array(ids, np.int32).tobytes()
         return packed
 

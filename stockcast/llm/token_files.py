@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockcast.llm.batches import text_slices
+from stockcast.llm.batches import make_room, text_slices
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
-REMEMBERED_PIECES = 500_000
+#: Pieces of text remembered by one worker (some 200 bytes each).
+REMEMBERED_PIECES = 1_000_000
 
 
 class TextEncoder(dict):
@@ -53,8 +54,7 @@ class TextEncoder(dict):
 
     def __missing__(self, piece: bytes) -> bytes | None:
         text = piece.decode("utf-8", "replace")
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
+        make_room(self, REMEMBERED_PIECES)
         self[piece] = packed = None if not text or text[0].isspace() else self.ids(" " + text)
         return packed
 
