@@ -33,6 +33,9 @@ BATCH_SEQUENCES = 256
 #: Pieces of text remembered by one worker (some 200 bytes each).
 REMEMBERED_PIECES = 1_000_000
 
+#: Marks that may follow a word; an apostrophe can belong to it.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
+
 
 class TextEncoder(dict):
     """Encodes texts with the tokenizer, remembering pieces between blanks.
@@ -47,15 +50,30 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.marks: dict[str, bytes] = {}
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else np.uint32
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def mark_ids(self, marks: str) -> bytes:
+        make_room(self.marks, 10_000)
+        if marks not in self.marks:
+            self.marks[marks] = self.ids(marks)
+        return self.marks[marks]
+
     def __missing__(self, piece: bytes) -> bytes | None:
         text = piece.decode("utf-8", "replace")
         make_room(self, REMEMBERED_PIECES)
-        self[piece] = packed = None if not text or text[0].isspace() else self.ids(" " + text)
+        word = text.rstrip(MARKS)
+        if not text or text[0].isspace():
+            packed = None
+        elif word != text and word.isalpha():
+            # Letters and the marks after them are split by the tokenizer as well.
+            packed = self[word.encode()] + self.mark_ids(text[len(word):])
+        else:
+            packed = self.ids(" " + text)
+        self[piece] = packed
         return packed
 
     def encode(self, text: bytes) -> bytes:
