@@ -84,9 +84,9 @@ def ratio_round(num: Column, den: Column, places: int) -> Column:
 
 # --- export text -------------------------------------------------------------
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def parse_int(text: Column, type_name: str = "bigint") -> Column:

@@ -29,7 +29,7 @@ def approx_customers_per_part(spark: SparkSession, root: str, rsd: float = 0.01)
              .select("invoice_no", "customer_id").distinct())
     cited = with_invoice_number(inv.issues.select("part_id", "comment")).select("part_id", "invoice_no")
     return (cited.join(pairs, "invoice_no", "left").groupBy("part_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(12))), F.lit(0)).cast("bigint").alias("customers")))
 
 
 def approx_issue_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:

@@ -255,8 +255,8 @@ def vendor_demand_trend(spark: SparkSession, root: str, cfg: ForecastConfig = DE
 
 def vendor_stock_cover(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per vendor: active parts, parts with a snapshot row, their summed
-    available stock and summed next-year demand bounds, and the days that
-    stock lasts at the vendor's high and low bound.
+    available stock and summed next-year demand bounds (both over the parts
+    with a snapshot row), and the days that stock lasts at the vendor's high and low bound.
 
     A purchasing view one level above the part: it shows which suppliers'
     ranges as a whole run short.  Parts are reduced to one forecast row each
@@ -269,7 +269,7 @@ def vendor_stock_cover(spark: SparkSession, root: str, cfg: ForecastConfig = DEF
     per_vendor = f.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("parts"), F.count("quantity").alias("with_stock"),
         F.sum("quantity").alias("quantity"),
-        F.round(F.sum("up_annual"), 2).alias("up_annual"), F.round(F.sum("low_annual"), 2).alias("low_annual"))
+        *[F.round(F.sum(F.when(F.col("quantity").isNotNull(), F.col(c))), 2).alias(c) for c in ("up_annual", "low_annual")])
     return per_vendor.select(
         "vendor_id", "parts", "with_stock", "quantity", "up_annual", "low_annual",
         days_of_cover_col("quantity", "up_annual", cfg.days_per_year).alias("up_days_remaining"),
@@ -485,7 +485,8 @@ WHERE NOT {EXCLUDED_PREFIX_SQL} AND (coalesce(u.q, 0) <> 0 OR coalesce(i.q, 0) <
 
 VENDOR_STOCK_COVER_SQL = f"""WITH {forecast_ctes_sql(DISTINCT_MOVEMENTS_SQL)},
 v AS (SELECT vendor_id, count(*) AS parts, count(quantity) AS with_stock, CAST(sum(quantity) AS BIGINT) AS quantity,
-             round(sum(up_annual), 2) AS up_annual, round(sum(low_annual), 2) AS low_annual
+             round(sum(up_annual) FILTER (quantity IS NOT NULL), 2) AS up_annual,
+             round(sum(low_annual) FILTER (quantity IS NOT NULL), 2) AS low_annual
       FROM covered GROUP BY vendor_id)
 SELECT *, CASE WHEN up_annual = 0 THEN NULL ELSE round(quantity / (up_annual / 365), 0) END AS up_days_remaining,
        CASE WHEN low_annual = 0 THEN NULL ELSE round(quantity / (low_annual / 365), 0) END AS low_days_remaining

@@ -7,9 +7,8 @@ vendor report.
 ``refresh_and_report`` runs the three in order, as one refresh of the
 application.
 
-Appended rows are materialised once under the store before they are written
-to the ledger and the load log: the plan that finds them reads the ledger
-itself, and must not be evaluated again after the ledger has grown.
+A load is one write: its rows and where they come from are stored together, so
+it has happened or it has not, and can be repeated under its batch name.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from stockcast.plans.reports import (VENDOR_REPORTS_CTE_SQL, detail_from_tables,
 from stockcast.session import work_dir
 from stockcast.sources import files as fs
 from stockcast.sources.exports import (SNAPSHOT_EXPORT_FIELDS, date_in_name, parse_ledger_lines,
-                                       parse_snapshot_lines, read_export_folder)
+                                       parse_snapshot_lines, read_export_folder, target_of)
 from stockcast.sources.tables import Inventory
 from stockcast.sources.schemas import LEDGER_EXPORT_FIELDS, RECORD_COLUMNS, SNAPSHOT_COLUMNS
 from stockcast.sources.store import InventoryStore
@@ -71,64 +70,47 @@ def load_ledger_exports(spark: SparkSession, store: InventoryStore, lines: DataF
 
     A ledger whose last stored row is not found in its file, or whose new
     lines do not all parse, is left unchanged and reported; its bad lines go
-    to the quarantine.  A file already recorded in the load log is not loaded
-    again, and loading an export twice appends nothing because the second
-    run finds the first run's last row at the top of the file.
+    to the quarantine.  Loading an export twice appends nothing, because the
+    second run finds the first run's last row at the top of the file; a longer
+    export under the same name appends its new lines.  A ``batch`` that has
+    been loaded is not loaded again.
     """
     batch = batch or uuid.uuid4().hex
+    if store.has_batch(batch):
+        return LoadResult(appended=appended_in_batch(store, batch), statuses=[])
     plan = plan_ledger_load(store.ledgers(), lines, files=files)
     statuses = load_statuses(plan)
-    # One row per loaded file reaches the driver.
-    per_file = store.load_log().groupBy("ledger", "file_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    logged = {(r["ledger"], r["file_name"]) for r in per_file}
     for s in statuses:
         if s.error:
             log.error("ledger %s not loaded: %s", s.ledger, s.error)
     _quarantine_ledger_lines(store, lines, [s.file_name for s in statuses if s.invalid_lines], batch)
-    ok = [s for s in statuses
-          if s.error is None and s.new_lines > 0 and (s.ledger, s.file_name) not in logged]
+    ok = [s for s in statuses if s.error is None and s.new_lines > 0]
     if ok:
-        prior: dict[str, int] = {}
-        for r in per_file:
-            prior[r["ledger"]] = prior.get(r["ledger"], 0) + r["n"]
-        staging = store.path(f"_staging/load-{batch}")
-        rows = appended_rows(plan, ok)
-        history = F.col("load_order") + F.coalesce(
-            F.create_map(*[x for k, v in prior.items() for x in (F.lit(k), F.lit(v))])[F.col("ledger")]
-            if prior else F.lit(0), F.lit(0))
-        rows.withColumn("history_order", history.cast("bigint")).withColumn("batch", F.lit(batch)) \
-            .write.parquet(staging)
-        staged = spark.read.parquet(staging)
-        for s in ok:
-            store.append_ledger(s.ledger, staged.where(F.col("ledger") == s.ledger))
-        store.append_log(staged)
-        fs.remove_own(spark, staging)
+        prior = store.appended().groupBy("ledger").agg(F.count(F.lit(1)).alias("prior"))
+        rows = appended_rows(plan, ok).join(prior, "ledger", "left")
+        store.append(rows.withColumn("history_order", F.col("load_order") + F.coalesce("prior", F.lit(0))), batch)
     return LoadResult(appended=appended_in_batch(store, batch), statuses=statuses)
 
 
 def appended_in_batch(store: InventoryStore, batch: str | None = None) -> DataFrame:
-    """Ledger rows recorded in the load log (of one batch, or all), read back
-    from the ledgers, with their file, line and load orders."""
-    entries = store.load_log()
-    if batch is not None:
-        entries = entries.where(F.col("batch") == batch)
-    out = None
-    for name, ledger in store.ledgers().items():
-        part = (entries.where(F.col("ledger") == name)
-                .join(ledger, "entry_no", "inner")
-                .select(*APPENDED_COLUMNS))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Appended ledger rows (of one batch, or all) with their file, line and load orders."""
+    rows = store.appended()
+    return (rows if batch is None else rows.where(F.col("batch") == batch)).select(*APPENDED_COLUMNS)
 
 
 def replace_snapshot(spark: SparkSession, store: InventoryStore, lines: DataFrame) -> SnapshotResult:
     """Make the newest snapshot export the current snapshot if every line
-    parses; otherwise keep the current snapshot and quarantine the bad lines."""
+    parses; otherwise keep the current snapshot and quarantine the bad lines.
+    An export older than the current snapshot is left out without an error."""
     newest = newest_snapshot_lines(lines)
     parsed = parse_snapshot_lines(newest)
-    counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad")).first()
+    counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad"),
+                        F.max(date_in_name("file_name")).alias("taken")).first()
     if counts["n"] == 0:
         return SnapshotResult(store.on_hand, store.current_snapshot_version(), "no snapshot export found")
+    current = store.current_snapshot_date()
+    if counts["taken"] and current and counts["taken"] < current:
+        return SnapshotResult(store.on_hand, store.current_snapshot_version(), None)
     if counts["bad"]:
         batch = uuid.uuid4().hex
         store.quarantine(parsed.where(~F.col("valid")).select(
@@ -137,7 +119,7 @@ def replace_snapshot(spark: SparkSession, store: InventoryStore, lines: DataFram
         err = f"{counts['bad']} of {counts['n']} snapshot lines do not parse"
         log.error("snapshot not replaced: %s", err)
         return SnapshotResult(store.on_hand, store.current_snapshot_version(), err)
-    version = store.write_snapshot(parsed.select(*SNAPSHOT_COLUMNS))
+    version = store.write_snapshot(parsed.select(*SNAPSHOT_COLUMNS), counts["taken"])
     return SnapshotResult(store.on_hand, version, None)
 
 
@@ -151,34 +133,30 @@ def report_rows(tables, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def export_report(spark: SparkSession, tables, out_dir: str, run_date: str | None = None,
                   cfg: ForecastConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
-    """Write the dated report, one folder per run date and report group, and
-    return what was written for that date as read back.
+    """Write the dated report, one folder per run date, and return what was
+    written for that date as read back.  ``run_date`` defaults to today.
 
-    The write overwrites only the partitions it produces, so a rerun for the
-    same date replaces that date's sections and leaves other dates alone.
+    A rerun replaces all sections of its date, also those that have no rows any
+    more, and leaves other dates alone.
     """
     run_date = run_date or _dt.date.today().isoformat()
     _dt.date.fromisoformat(run_date)
-    rows = report_rows(tables, cfg).withColumn("run_date", F.lit(run_date))
-    writer = (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("run_date", "report_group"))
+    rows = report_rows(tables, cfg)
+    # One folder is replaced as a whole, even by a report without rows.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    path = f"{out_dir.rstrip('/')}/run_date={run_date}"
     if fmt == "csv":
-        writer.option("header", True).csv(out_dir)
+        writer.option("header", True).csv(path)
     else:
-        writer.parquet(out_dir)
-    return read_report(spark, out_dir, run_date, rows.drop("run_date", "report_group").schema, fmt)
+        writer.parquet(path)
+    return read_report(spark, out_dir, run_date, rows.schema, fmt)
 
 
 def read_report(spark: SparkSession, out_dir: str, run_date: str, schema, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.option("basePath", out_dir)
+    reader = spark.read.schema(schema)
     path = f"{out_dir.rstrip('/')}/run_date={run_date}"
-    if fmt == "csv":
-        df = reader.schema(schema).option("header", True).csv(path)
-    else:
-        df = reader.parquet(path)
-    return df.select(F.col("run_date").cast("string").alias("run_date"),
-                     F.col("report_group").cast("string").alias("report_group"),
-                     *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    return rows.select(F.lit(run_date).alias("run_date"), "report_group", *[c for c in rows.columns if c != "report_group"])
 
 
 def refresh_and_report(spark: SparkSession, store: InventoryStore, ledger_lines: DataFrame,
@@ -194,56 +172,48 @@ def refresh_and_report(spark: SparkSession, store: InventoryStore, ledger_lines:
     return export_report(spark, store, out_dir, run_date, cfg)
 
 
-def _archive(spark: SparkSession, lines: DataFrame, file_name: str, archive_dir: str) -> None:
-    row = lines.where(F.col("file_name") == file_name).select("file_path").first()
-    if row is not None:
-        fs.move_into(spark, row["file_path"], archive_dir)
+def _archive(spark: SparkSession, lines: DataFrame, loaded: dict[str, str], archive_dir: str) -> None:
+    """Move the files of each loaded target to the archive: the loaded one and
+    those with an older date in their names, which it supersedes."""
+    found = lines.select("file_name", "file_path", target_of("file_name").alias("target"), date_in_name("file_name").alias("day")).distinct().collect()
+    days = {r["file_name"]: r["day"] or _dt.date.min for r in found}
+    for r in found:
+        newest = loaded.get(r["target"])
+        if newest and days[r["file_name"]] <= days[newest]:
+            fs.move_into(spark, r["file_path"], archive_dir)
 
 
 def ingest_export_folder(spark: SparkSession, store: InventoryStore, folder: str, archive_dir: str,
                          numbered: bool = False) -> LoadResult:
     """Load the newest ledger exports found in ``folder`` into the store and
-    move each file whose ledger loaded (or had nothing new) to
-    ``archive_dir``; a file that could not be loaded stays for a retry."""
+    move the files of each ledger that loaded (or had nothing new), older ones
+    included, to ``archive_dir``; a file that could not be loaded stays."""
     lines = read_export_folder(spark, folder, LEDGER_EXPORT_FIELDS, numbered=numbered)
     result = load_ledger_exports(spark, store, lines)
-    for s in result.statuses:
-        if s.error is None and s.file_name:
-            _archive(spark, lines, s.file_name, archive_dir)
+    _archive(spark, lines, {s.ledger: s.file_name for s in result.statuses if s.error is None and s.file_name}, archive_dir)
     return result
 
 
 def ingest_snapshot_folder(spark: SparkSession, store: InventoryStore, folder: str, archive_dir: str,
                            numbered: bool = False) -> SnapshotResult:
     """Replace the snapshot by the newest snapshot export in ``folder`` and
-    archive that file once it is current."""
+    archive that file, and older ones, once it is current."""
     lines = read_export_folder(spark, folder, SNAPSHOT_EXPORT_FIELDS, numbered=numbered)
     result = replace_snapshot(spark, store, lines)
-    if result.error is None:
-        newest = newest_snapshot_lines(lines).select("file_name").first()
-        if newest is not None:
-            _archive(spark, lines, newest["file_name"], archive_dir)
+    newest = newest_snapshot_lines(lines).select("file_name", target_of("file_name").alias("target")).first()
+    if result.error is None and newest is not None:
+        _archive(spark, lines, {newest["target"]: newest["file_name"]}, archive_dir)
     return result
 
 
-def exports_as_of(inv: Inventory) -> str:
-    """The date of the newest export file in the tables (the day the data
-    was taken from the accounting system), or today when there is none.
-    One row per export file is aggregated; one date reaches the driver."""
-    names = inv.ledger_exports.select("file_name").unionByName(inv.on_hand_export.select("file_name"))
-    newest = names.distinct().agg(F.max(date_in_name("file_name")).alias("d")).first()["d"]
-    return (newest or _dt.date.today()).isoformat()
-
-
 def report_export(spark: SparkSession, root: str, run_date: str | None = None, out_dir: str | None = None,
                   cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the dated four-section vendor report of the tables in ``root``
     to ``out_dir`` (by default a new folder under the session's working
-    folder) and return it as read back.  ``run_date`` defaults to the date of
-    the newest export in the tables."""
+    folder) and return it as read back.  ``run_date`` defaults to today."""
     inv = Inventory(spark, root)
     out_dir = out_dir or work_dir(spark, "vendor-report")
-    return export_report(spark, inv, out_dir, run_date or exports_as_of(inv), cfg)
+    return export_report(spark, inv, out_dir, run_date, cfg)
 
 
 def refresh_from_folders(spark: SparkSession, store: InventoryStore, ledger_folder: str, snapshot_folder: str,

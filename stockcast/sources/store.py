@@ -1,59 +1,71 @@
 """The inventory store: the tables a refresh writes to.
 
-Layout under one root folder (local, HDFS or an object store):
+The tables it starts from are only read.  What refreshes add lies under one
+root folder (local, HDFS or an object store):
 
 ==========================  =================================================
-``parts/``, ``invoices/``   master data, read only
-``issues/`` ...             the three ledgers, append-only Parquet
-``load_log/``               one row per appended line: ledger, file, line,
-                            order within its load and across all loads,
-                            entry_no; partitioned by ledger
+``appended/batch=ID/``      one folder per load: the appended ledger rows,
+                            each with its ledger, file, line and order within
+                            its load and across all loads
 ``on_hand/version=N/``      snapshot versions; the current one is the
                             highest version whose write committed
 ``quarantine/``             export lines that could not be loaded
 ==========================  =================================================
 
-Plain Parquet has no atomic replace, so a snapshot is never overwritten:
-each replacement is written as a new version and becomes current only once
-Spark has committed it (its ``_SUCCESS`` marker exists).  A failed or
-interrupted write leaves the previous version current and readable.
+A ledger is its starting table and the appended rows.  Batches and versions
+count only once Spark has committed them (their ``_SUCCESS`` marker exists), so
+a failed or interrupted write changes nothing, and a repeated load overwrites
+what its first attempt left.  Version numbers begin with the date of the export
+they come from, so an older snapshot can never become current.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stockcast.sources import files
 from stockcast.sources.schemas import LEDGER_SCHEMA, SNAPSHOT_SCHEMA
 from stockcast.sources.tables import LEDGERS, Inventory
 
-LOG_SCHEMA = ("ledger string, file_name string, line_no bigint, load_order bigint, "
-              "history_order bigint, entry_no bigint, batch string")
+APPENDED_SCHEMA = StructType([
+    StructField("ledger", StringType()), StructField("file_name", StringType()), StructField("line_no", LongType()),
+    StructField("load_order", LongType()), StructField("history_order", LongType()), *LEDGER_SCHEMA.fields])
+VERSIONS_A_DAY = 1000
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
 @dataclass
 class InventoryStore:
-    spark: SparkSession
+    """The tables under ``start.root`` and what was added under ``root``."""
+
+    start: Inventory
     root: str
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.start.spark
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     # -- reading -------------------------------------------------------
     @property
     def parts(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("parts"))
+        return self.start.parts
 
     @property
     def invoices(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("invoices"))
+        return self.start.invoices
 
     def ledger(self, name: str) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path(name))
+        columns = LEDGER_SCHEMA.fieldNames()
+        return self.start.ledger(name).select(*columns).unionByName(self.appended().where(F.col("ledger") == name).select(*columns))
 
     @property
     def issues(self) -> DataFrame:
@@ -70,10 +82,17 @@ class InventoryStore:
     def ledgers(self) -> dict[str, DataFrame]:
         return {name: self.ledger(name) for name in LEDGERS}
 
-    def load_log(self) -> DataFrame:
-        if not files.exists(self.spark, self.path("load_log")):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+    def has_batch(self, batch: str) -> bool:
+        return files.exists(self.spark, f"{self.path('appended')}/batch={batch}/_SUCCESS")
+
+    def appended(self) -> DataFrame:
+        """The rows of all committed loads, with ``batch``."""
+        folder = self.path("appended")
+        names = [n for n in files.list_names(self.spark, folder, dirs=True) if n.startswith("batch=") and self.has_batch(n[6:])]
+        schema = StructType(list(APPENDED_SCHEMA.fields)).add("batch", "string")
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/{n}" for n in names])
 
     def snapshot_versions(self) -> list[tuple[int, bool]]:
         """(version, committed) of every snapshot version folder."""
@@ -96,43 +115,27 @@ class InventoryStore:
     def on_hand(self) -> DataFrame:
         v = self.current_snapshot_version()
         if v is None:
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+            return self.start.on_hand
         return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path(v))
 
     # -- writing -------------------------------------------------------
-    def append_ledger(self, name: str, rows: DataFrame) -> None:
-        rows.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.path(name))
-
-    def append_log(self, rows: DataFrame) -> None:
-        (rows.select(*[f.split()[0] for f in LOG_SCHEMA.split(", ")])
-         .write.mode("append").partitionBy("ledger").parquet(self.path("load_log")))
-
-    def write_snapshot(self, rows: DataFrame) -> int:
-        """Write ``rows`` as a new snapshot version; it is current once this
-        returns.  Versions are never reused, even after a failed write."""
-        known = [v for v, _ in self.snapshot_versions()]
-        version = (max(known) + 1) if known else 1
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add the rows of one load; they count once this returns."""
+        rows.select(*APPENDED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.path('appended')}/batch={batch}")
+
+    def write_snapshot(self, rows: DataFrame, taken: _dt.date | None = None) -> int:
+        """Write ``rows``, exported on the day ``taken``, as a new snapshot
+        version.  Versions are never reused, even after a failed write."""
+        first = int(f"{taken:%Y%m%d}") * VERSIONS_A_DAY if taken else 0
+        known = [v for v, _ in self.snapshot_versions() if not taken or v // VERSIONS_A_DAY == first // VERSIONS_A_DAY]
+        version = max([first, *known]) + 1
         rows.select(*SNAPSHOT_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
             self.snapshot_path(version))
         return version
 
+    def current_snapshot_date(self) -> _dt.date | None:
+        day = (self.current_snapshot_version() or 0) // VERSIONS_A_DAY
+        return _dt.datetime.strptime(str(day), "%Y%m%d").date() if day else None
+
     def quarantine(self, bad_lines: DataFrame) -> None:
         bad_lines.write.mode("append").parquet(self.path("quarantine"))
-
-    # -- setting up ----------------------------------------------------
-    @classmethod
-    def create(cls, inv: Inventory, root: str,
-               parts: tuple[str, ...] = ("master", "ledgers", "snapshot")) -> "InventoryStore":
-        """A store holding the tables of ``inv``: master data (parts and
-        invoices), the three ledgers and the snapshot as version 1, or only
-        the ``parts`` named."""
-        store = cls(inv.spark, root)
-        if "master" in parts:
-            inv.parts.write.parquet(store.path("parts"))
-            inv.invoices.write.parquet(store.path("invoices"))
-        if "ledgers" in parts:
-            for name in LEDGERS:
-                inv.ledger(name).select(*LEDGER_SCHEMA.fieldNames()).write.parquet(store.path(name))
-        if "snapshot" in parts:
-            store.write_snapshot(inv.on_hand)
-        return store

@@ -20,6 +20,7 @@ the order of the dates in their names.
 from __future__ import annotations
 
 import logging
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,11 @@ from stockcast.sources.store import InventoryStore
 log = logging.getLogger(__name__)
 
 
-def export_stream(spark: SparkSession, folder: str, fields: list[str], numbered: bool = False,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of the export lines arriving in ``folder``."""
+def export_stream(spark: SparkSession, folder: str, fields: list[str], numbered: bool = False) -> DataFrame:
+    """Streaming DataFrame of the export lines arriving in ``folder``.  All
+    waiting files come in one batch, which takes them by the date in their names."""
     reader = csv_options(spark.readStream.schema(export_schema(fields, numbered))) \
-        .option("maxFilesPerTrigger", files_per_batch).option("ignoreMissingFiles", True) \
+        .option("ignoreMissingFiles", True) \
         .option("pathGlobFilter", "*.csv")
     return with_file_columns(reader.csv(folder), fields, numbered)
 
@@ -51,8 +52,9 @@ def _files_in_batch(lines: DataFrame) -> list[tuple[str, str]]:
     return [(r["file_name"], r["file_path"]) for r in rows]
 
 
-def ledger_batch_writer(store: InventoryStore, archive_dir: str, numbered: bool):
-    """The ``foreachBatch`` function that loads each ledger export of a batch."""
+def ledger_batch_writer(store: InventoryStore, archive_dir: str, numbered: bool, stream: str = "stream"):
+    """The ``foreachBatch`` function that loads each ledger export of a batch.
+    ``stream`` tells the batches of one stream from those of another."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -63,11 +65,12 @@ def ledger_batch_writer(store: InventoryStore, archive_dir: str, numbered: bool)
                 .select(target_of("file_name", LEDGER_KEYWORDS).alias("ledger"), "file_name") \
                 .where(F.col("ledger").isNotNull())
             if target.count():
-                result = load_ledger_exports(spark, store, one, files=target, batch=f"{batch_id}-{i}")
+                result = load_ledger_exports(spark, store, one, files=target, batch=f"{stream}-{batch_id}-{i}")
                 for s in result.statuses:
                     if s.error:
                         log.error("export %s not loaded: %s", file_name, s.error)
-            files.move_into(spark, file_path, archive_dir)
+            if files.exists(spark, file_path):  # else an earlier attempt has moved it
+                files.move_into(spark, file_path, archive_dir)
 
     return apply
 
@@ -82,7 +85,8 @@ def snapshot_batch_writer(store: InventoryStore, archive_dir: str, numbered: boo
             result = replace_snapshot(spark, store, lines.where(F.col("file_name") == file_name))
             if result.error:
                 log.error("snapshot export %s not applied: %s", file_name, result.error)
-            files.move_into(spark, file_path, archive_dir)
+            elif files.exists(spark, file_path):
+                files.move_into(spark, file_path, archive_dir)
 
     return apply
 
@@ -92,7 +96,7 @@ def run_export_ingest(spark: SparkSession, store: InventoryStore, drop_folder: s
     """Start (or resume) the ledger export stream; with ``available_now`` it
     processes the files present and stops.  Returns the streaming query."""
     stream = export_stream(spark, drop_folder, LEDGER_EXPORT_FIELDS, numbered)
-    writer = (stream.writeStream.foreachBatch(ledger_batch_writer(store, archive_dir, numbered))
+    writer = (stream.writeStream.foreachBatch(ledger_batch_writer(store, archive_dir, numbered, md5(checkpoint.encode()).hexdigest()[:12]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockcast.plans.refresh import (export_report, ingest_export_folder, load_ledger_exports,
                                      replace_snapshot)
-from stockcast.sources.store import InventoryStore
+from stockcast.sources.store import APPENDED_SCHEMA, InventoryStore
 from stockcast.sources.tables import Inventory
 from tests.tables import LEDGER_EXPORTS_SCHEMA, ON_HAND_EXPORT_SCHEMA, move, stock, write_tables
 
@@ -45,7 +45,7 @@ def make_store(spark, scratch_dir):
     def make(issues):
         root = write_tables(spark, os.path.join(scratch_dir, "tables"), parts=[(REC[n][0], n, None, None) for n in REC],
                             issues=issues)
-        return InventoryStore.create(Inventory(spark, root), os.path.join(scratch_dir, "store"))
+        return InventoryStore(Inventory(spark, root), os.path.join(scratch_dir, "store"))
     return make
 
 
@@ -137,7 +137,7 @@ def test_bad_snapshot_keeps_the_previous_version(spark, make_store):
     assert result.error and store.on_hand.first()["on_hand_qty"] == 5
     result = replace_snapshot(spark, store, spark.createDataFrame(good, ON_HAND_EXPORT_SCHEMA))
     assert result.error is None and store.on_hand.first()["on_hand_qty"] == 2
-    assert [v for v, _ in store.snapshot_versions()] == [1, 2]
+    assert [v for v, _ in store.snapshot_versions()] == [1, 20220114001]
 
 
 def test_report_rerun_replaces_only_its_date(spark, sf001, scratch_dir):
@@ -150,3 +150,39 @@ def test_report_rerun_replaces_only_its_date(spark, sf001, scratch_dir):
     dates = {r["run_date"] for r in spark.read.parquet(out).select(F.col("run_date").cast("string")).distinct()
              .collect()}
     assert dates == {"2022-01-14", "2022-01-07"}
+
+
+def test_longer_export_of_the_same_name_appends_its_new_lines(spark, make_store):
+    store = make_store(stored("a"))
+    assert appended(load_ledger_exports(spark, store, lines_df(spark, export("b", "a")))) == [("P-B", 1, 11)]
+    assert [p for p, *_ in appended(load_ledger_exports(spark, store, lines_df(spark, export("d", "c", "b", "a"))))] == ["P-C", "P-D"]
+    assert store.issues.count() == 4
+
+
+def test_repeated_batch_appends_once(spark, make_store):
+    store = make_store(stored("a"))
+    lines = lines_df(spark, export("b", "a"))
+    # What an attempt that was cut off leaves behind: rows without the marker of a finished write.
+    store.append(spark.createDataFrame([], APPENDED_SCHEMA), "x")
+    os.remove(f"{store.path('appended')}/batch=x/_SUCCESS")
+    for _ in range(2):
+        assert [p for p, *_ in appended(load_ledger_exports(spark, store, lines, batch="x"))] == ["P-B"]
+    assert store.issues.count() == 2
+
+
+def test_older_snapshot_never_replaces_a_newer_one(spark, make_store):
+    store = make_store(stored("a"))
+    for day, quantity in (("14", "14"), ("07", "7")):
+        lines = [(f"IC PARTS_ON_HAND 2022-01-{day}.csv", 1, "P-A", quantity, *["0"] * 17)]
+        assert replace_snapshot(spark, store, spark.createDataFrame(lines, ON_HAND_EXPORT_SCHEMA)).error is None
+    assert store.on_hand.first()["on_hand_qty"] == 14
+
+
+def test_report_rerun_drops_sections_without_rows(spark, sf001, scratch_dir):
+    inv = Inventory(spark, sf001)
+    out = os.path.join(scratch_dir, "report")
+    assert export_report(spark, inv, out, "2022-01-14").where("report_group = 'ACR'").count() > 0
+    inv.__dict__["parts"] = inv.parts.where("vendor_id NOT LIKE 'ACR%'")
+    assert export_report(spark, inv, out, "2022-01-14").where("report_group = 'ACR'").count() == 0
+    inv.__dict__["parts"] = inv.parts.limit(0)
+    assert export_report(spark, inv, out, "2022-01-14").count() == 0
