@@ -12,7 +12,7 @@ import pytest
 from stockcast.session import build_session
 
 TABLES = ["ic_parts", "ic_issues", "ic_receipts", "ic_adjustments", "ic_on_hand", "oe_invoices",
-          "ledger_exports", "on_hand_export"]
+          "ledger_exports", "on_hand_export", "ic_reorder_terms", "ic_purchase_orders"]
 
 
 def data_root() -> str:
