@@ -2,16 +2,18 @@
 
 The tables live as Parquet under one folder, one dataset per table:
 
-=================  =========================================================
-``ic_parts``       part master, one row per part
-``ic_issues``      issue ledger (stock leaving for a sale or service)
-``ic_receipts``    receipt ledger (stock arriving from a vendor)
-``ic_adjustments`` adjustment ledger (counts, damage, copies of issues)
-``ic_on_hand``     on-hand snapshot, one row per part
-``oe_invoices``    sales invoice headers
-``ledger_exports`` text lines of the newest ledger exports
-``on_hand_export`` text lines of the newest snapshot export
-=================  =========================================================
+======================  =========================================================
+``ic_parts``            part master, one row per part
+``ic_issues``           issue ledger (stock leaving for a sale or service)
+``ic_receipts``         receipt ledger (stock arriving from a vendor)
+``ic_adjustments``      adjustment ledger (counts, damage, copies of issues)
+``ic_on_hand``          on-hand snapshot, one row per part
+``oe_invoices``         sales invoice headers
+``ledger_exports``      text lines of the newest ledger exports
+``on_hand_export``      text lines of the newest snapshot export
+``ic_reorder_terms``    lead time and pack size, one row per part
+``ic_purchase_orders``  purchase-order lines
+======================  =========================================================
 
 Reads are lazy: filters and column selections of later steps reach the
 Parquet scan.
