@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
-from stockcast.operators.demand import (annual_totals, demand_matrix as build_matrix, eligible_parts,
+from stockcast.operators.demand import (annual_totals, any_nonzero, demand_matrix as build_matrix, eligible_parts,
                                         matrix_from_totals, records, sale_columns, stock_movements as distinct_movements,
                                         zero_fill)
 from stockcast.functions.columns import eligible_part, year_window
@@ -162,17 +162,13 @@ def forecast_window(spark: SparkSession, root: str, first_year: int = 2018, n_ye
 
 def forecast_backtest(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fit on the years before the last, bound the last year and check
-    whether its actual demand fell inside the bounds."""
+    whether its actual demand fell inside the bounds.  One matrix of all years
+    serves both, so each ledger is read once."""
     fit_cfg = cfg.with_window(cfg.first_year, cfg.n_years - 1, 1.061, 1.886)
     inv = Inventory(spark, root)
-    movements = distinct_movements(inv.issues, inv.adjustments)
-    fitted = with_trend(build_matrix(inv.parts, movements, fit_cfg).where("active"),
-                        sale_columns(fit_cfg), fit_cfg)
-    target = cfg.last_year
-    actual = (movements.where(year_window("txn_date", target, 1) & eligible_part("part_id", cfg))
-              .groupBy("part_id").agg(F.sum("original_qty").alias("actual")))
-    out = (fitted.join(actual, "part_id", "left")
-           .withColumn("actual", F.coalesce("actual", F.lit(0).cast("bigint"))))
+    fit_years, target = sale_columns(fit_cfg), cfg.last_year
+    matrix = build_matrix(inv.parts, distinct_movements(inv.issues, inv.adjustments), cfg)
+    out = with_trend(matrix.where(any_nonzero(fit_years)), fit_years, fit_cfg).withColumn("actual", F.col(f"sale_{target}"))
     low, up, act = F.col("low_next"), F.col("up_next"), F.col("actual").cast("double")
     inside = (low <= act) & (act <= up)
     miss = (F.when(inside, F.lit(0.0))
