@@ -17,7 +17,8 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,22 +59,32 @@ class WordEncoder(dict):
         self.final = [vocab[s + suffix] for s in symbols]
         self.rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
         self.rank = {(a << 32) | b: rank for rank, (a, b, _) in enumerate(self.rules)}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[bytes, bytes] = {}
 
     def __missing__(self, piece: bytes) -> bytes:
-        text, ids = piece.decode("utf-8", "replace"), []
+        if piece.isalpha():  # ASCII letters only: one word
+            word = piece.lower()
+            packed = self[word] if word != piece else array("i", self.merge(word)).tobytes()
+        else:
+            packed = b"".join(self.mixed(piece.decode("utf-8", "replace")))
+        make_room(self, REMEMBERED_WORDS)
+        self[piece] = packed
+        return packed
+
+    def mixed(self, text: str) -> Iterator[bytes]:
+        """The packed ids of each word and special token of a piece."""
         for part in self.special_pattern.split(text) if self.special_pattern else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                yield array("i", [self.special[part]]).tobytes()
                 continue
-            for word in self.split_words(self.normal(part)):
+            for word in map(str.encode, self.split_words(self.normal(part))):
+                if word.isalpha():
+                    yield self[word]
+                    continue
                 if word not in self.words:
-                    make_room(self.words, REMEMBERED_WORDS)
-                    self.words[word] = self.merge(word.encode())
-                ids += self.words[word]
-        make_room(self, REMEMBERED_WORDS)
-        self[piece] = packed = np.array(ids, np.int32).tobytes()
-        return packed
+                    make_room(self.words, REMEMBERED_WORDS // 4)
+                    self.words[word] = array("i", self.merge(word)).tobytes()
+                yield self.words[word]
 
     def split_words(self, text: str) -> list[str]:
         """The words of a piece.  Which characters are letters depends on the
@@ -126,6 +137,27 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    ids_of = _encoder(tokenizer_json).__getitem__
+    for rows, texts in text_slices(batches):
+        yield pa.RecordBatch.from_arrays(
+            [rows.column(0), int_lists([b"".join(map(ids_of, t.split())) for t in texts])], ["doc_id", "token_ids"])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    spec = json.loads(tokenizer_json)
+    strings = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    vocabulary = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            rows = batch.slice(at, 500)
+            ids = rows.column(1)
+            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            words = pc.take(vocabulary, ids.flatten())
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), words)
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids, pc.binary_join(lists, " ")], ["doc_id", "token_ids", "decoded"])
+
+
 def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``token_ids`` of every whole text, one row per input row.
 
@@ -134,36 +166,25 @@ def encode(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text
     repeated; other columns are not read, so their names cannot clash.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _encoder(spec.value).__getitem__
-        for rows, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), int_lists([b"".join(map(ids_of, t.split())) for t in texts])], ["doc_id", "token_ids"])
-
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        run, f"doc_id {kind}, token_ids array<int>")
+        lambda batches: _encoded(batches, spec.value), f"doc_id {kind}, token_ids array<int>")
 
 
 def decode(tokens: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``decoded``: the vocabulary strings of the
     ids, special ones included, joined by single blanks; no ids give ''.
     A NULL list counts as empty."""
-    spec = json.loads(tokenizer_json)
-    strings = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    table = tokens.sparkSession.sparkContext.broadcast([strings.get(i, "") for i in range(max(strings) + 1)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pa.array(table.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                ids = rows.column(1)
-                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-                words = pc.take(vocabulary, ids.flatten())
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), words)
-                yield pa.RecordBatch.from_arrays([rows.column(0), ids, pc.binary_join(lists, " ")], ["doc_id", "token_ids", "decoded"])
-
+    spec = tokens.sparkSession.sparkContext.broadcast(tokenizer_json)
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {kind}, token_ids array<int>, decoded string")
+    return tokens.select("doc_id", "token_ids").mapInArrow(
+        lambda batches: _decoded(batches, spec.value), f"doc_id {kind}, token_ids array<int>, decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: each slice of texts is decoded
+    by the worker that encoded it, so a core needs one worker, not two."""
+    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, spec.value), spec.value), f"doc_id {kind}, token_ids array<int>, decoded string")

@@ -34,8 +34,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-level BPE ids of every document and the text they decode to."""
-    spec = tokenizer_json("word_bpe_49k.json")
-    tokens = bpe.decode(bpe.encode(table(spark, tables_dir, "documents"), spec), spec)
+    tokens = bpe.round_trip(table(spark, tables_dir, "documents"), tokenizer_json("word_bpe_49k.json"))
     return tokens.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
