@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockcast.operators.incremental import (anchor_matches, consecutive_order, ledger_anchor as anchor_of,
                                              lines_above, load_cutoffs)
 from stockcast.operators.stock import available_quantity_col
-from stockcast.sources.exports import (LEDGER_KEYWORDS, date_in_name, newest_files, parse_ledger_lines,
+from stockcast.sources.exports import (LEDGER_KEYWORDS, SNAPSHOT_KEYWORDS, date_in_name, newest_files, parse_ledger_lines,
                                        parse_snapshot_lines, target_of)
 from stockcast.sources.schemas import RECORD_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_MONEY
 from stockcast.sources.tables import LEDGERS, Inventory
@@ -100,8 +100,7 @@ def _ledgers(inv: Inventory) -> dict[str, DataFrame]:
 def latest_export_file(spark: SparkSession, root: str) -> DataFrame:
     """Per target table, the newest export file and its number of lines."""
     inv = Inventory(spark, root)
-    names = inv.ledger_exports.select("file_name").unionByName(inv.on_hand_export.select("file_name"))
-    return newest_files(names)
+    return newest_files(inv.ledger_exports, LEDGER_KEYWORDS).unionByName(newest_files(inv.on_hand_export, SNAPSHOT_KEYWORDS))
 
 
 def ledger_export_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -153,10 +152,12 @@ def backdated_export_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """New valid lines that repeat another new line of the same export field
-    for field."""
+    """Lines about to be loaded that repeat another one of the same export
+    field for field.  A ledger whose load is refused has none."""
     inv = Inventory(spark, root)
-    new = plan_ledger_load(_ledgers(inv), inv.ledger_exports).new_lines.where("valid")
+    plan = plan_ledger_load(_ledgers(inv), inv.ledger_exports)
+    loadable = [s.ledger for s in load_statuses(plan) if s.error is None]
+    new = plan.new_lines.where(F.col("ledger").isin(loadable))
     groups = (new.groupBy("ledger", *RECORD_COLUMNS)
               .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_nos")))
     return groups.where(F.col("n") >= 2).select("ledger", "part_id", "txn_date", "original_qty", "line_nos")
@@ -180,7 +181,7 @@ def export_line_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_snapshot_lines(on_hand_export: DataFrame) -> DataFrame:
-    newest = newest_files(on_hand_export.select("file_name"), {"IC PARTS_ON_HAND": "on_hand"})
+    newest = newest_files(on_hand_export, SNAPSHOT_KEYWORDS)
     return on_hand_export.join(F.broadcast(newest.select("file_name")), "file_name", "left_semi")
 
 
@@ -262,13 +263,12 @@ def export_replay(spark: SparkSession, root: str) -> DataFrame:
 
 # --- equivalent SQL -----------------------------------------------------------
 LATEST_EXPORT_FILE_SQL = """
-WITH f AS (SELECT file_name, count(*) AS lines
-           FROM (SELECT file_name FROM ledger_exports UNION ALL SELECT file_name FROM on_hand_export) a
-           GROUP BY file_name),
+WITH f AS (SELECT file_name, count(*) AS lines FROM ledger_exports GROUP BY file_name),
+s AS (SELECT file_name, count(*) AS lines FROM on_hand_export GROUP BY file_name),
 t AS (SELECT 'issues' AS target, * FROM f WHERE contains(file_name, 'IC ISSUES')
       UNION ALL SELECT 'receipts', * FROM f WHERE contains(file_name, 'IC RECEIPTS')
       UNION ALL SELECT 'adjustments', * FROM f WHERE contains(file_name, 'IC ADJUSTMENTS')
-      UNION ALL SELECT 'on_hand', * FROM f WHERE contains(file_name, 'IC PARTS_ON_HAND'))
+      UNION ALL SELECT 'on_hand', * FROM s WHERE contains(file_name, 'IC PARTS_ON_HAND'))
 SELECT target, file_name, lines FROM (
   SELECT *, row_number() OVER (
            PARTITION BY target
@@ -350,7 +350,10 @@ state AS (
   FROM newest n JOIN anchors a ON a.ledger = n.ledger LEFT JOIN matches m ON m.ledger = n.ledger),
 above AS (
   SELECT c.*, s.anchor_date FROM cur c JOIN state s ON s.ledger = c.ledger
-  WHERE s.rows = 0 OR c.line_no < s.match_line_no)"""
+  WHERE s.rows = 0 OR c.line_no < s.match_line_no),
+ok AS (SELECT s.ledger FROM state s
+       WHERE (s.rows = 0 OR s.match_line_no IS NOT NULL)
+         AND NOT EXISTS (SELECT 1 FROM above b WHERE b.ledger = s.ledger AND NOT b.valid))"""
 
 ANCHOR_MATCH_POSITION_SQL = f"""WITH {_LOAD_STATE_CTES_SQL}
 SELECT s.ledger, s.file_name, s.match_line_no,
@@ -366,15 +369,12 @@ FROM above WHERE valid AND txn_date < anchor_date"""
 
 EXPORT_REPEATED_LINES_SQL = f"""WITH {_LOAD_STATE_CTES_SQL}
 SELECT ledger, part_id, txn_date, original_qty, list_sort(list(line_no)) AS line_nos
-FROM above WHERE valid
+FROM above WHERE ledger IN (SELECT ledger FROM ok)
 GROUP BY ledger, part_id, txn_type, status, closes, txn_date, original_qty, remaining_qty, actual_cost,
          inventory_cost, unit_price, cumulative_cost, comment
 HAVING count(*) >= 2"""
 
-LEDGER_INCREMENTAL_LOAD_SQL = f"""WITH {_LOAD_STATE_CTES_SQL},
-ok AS (SELECT s.ledger FROM state s
-       WHERE (s.rows = 0 OR s.match_line_no IS NOT NULL)
-         AND NOT EXISTS (SELECT 1 FROM above b WHERE b.ledger = s.ledger AND NOT b.valid))
+LEDGER_INCREMENTAL_LOAD_SQL = f"""WITH {_LOAD_STATE_CTES_SQL}
 SELECT ledger, line_no, row_number() OVER (PARTITION BY ledger ORDER BY line_no DESC) AS load_order,
        part_id, txn_type, status, closes, txn_date, original_qty, remaining_qty, actual_cost, inventory_cost,
        unit_price, cumulative_cost, comment

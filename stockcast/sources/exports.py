@@ -35,6 +35,7 @@ EXPORT_KEYWORDS = {
     "IC PARTS_ON_HAND": "on_hand",
 }
 LEDGER_KEYWORDS = {k: v for k, v in EXPORT_KEYWORDS.items() if v != "on_hand"}
+SNAPSHOT_KEYWORDS = {k: v for k, v in EXPORT_KEYWORDS.items() if v == "on_hand"}
 
 # A value that never occurs in an export, used as the CSV null marker so
 # that empty fields are read as empty text rather than NULL.
