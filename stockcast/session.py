@@ -56,7 +56,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     if not root:
         if spark.sparkContext.master.startswith("local"):
-            return tempfile.mkdtemp(prefix=f"{name}-")
+            return f"{tempfile.mkdtemp(prefix=f'{name}-')}/new"
         raise RuntimeError(
             "no shared working folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder every executor can reach")

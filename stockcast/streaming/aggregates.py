@@ -16,13 +16,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.columns import eligible_part, year_window
 from stockcast.operators.demand import yearly_columns
 from stockcast.operators.service import finish_service_stats, invoice_holders, service_moments
 from stockcast.functions.columns import invoice_number
-from stockcast.sources.schemas import LEDGER_SCHEMA, RECORD_COLUMNS
+from stockcast.sources.files import make_dirs
+from stockcast.sources.schemas import INVOICES_SCHEMA, LEDGER_SCHEMA, RECORD_COLUMNS
 
 
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,16 +42,22 @@ def changelog_writer(out_dir: str):
 
 
 def start_changelog(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    make_dirs(agg.sparkSession, out_dir)  # so that totals can be read before the first row arrives
     writer = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest value of every key in a change log."""
-    log = spark.read.parquet(out_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def current_totals(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The newest value of every key in a change log of totals with the given
+    schema; no rows if nothing has arrived."""
+    log = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(out_dir)
+    values = [c for c in schema.names if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -67,6 +75,10 @@ def start_annual_demand(spark: SparkSession, source: str, out_dir: str, checkpoi
                            available_now)
 
 
+def current_annual_demand(spark: SparkSession, out_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    return current_totals(spark, out_dir, ["part_id", "year"], annual_issue_totals(no_rows(spark, LEDGER_SCHEMA), cfg).schema)
+
+
 def streaming_service_moments(issues: DataFrame, invoices: DataFrame) -> DataFrame:
     """Weighted service moments per part from streaming issues joined to the
     static invoice multiplicities (a stream-static left join)."""
@@ -84,7 +96,8 @@ def start_service_stats(spark: SparkSession, source: str, invoices: DataFrame, o
 
 
 def current_service_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return finish_service_stats(current_totals(spark, out_dir, ["part_id"]))
+    moments = streaming_service_moments(no_rows(spark, LEDGER_SCHEMA), no_rows(spark, INVOICES_SCHEMA))
+    return finish_service_stats(current_totals(spark, out_dir, ["part_id"], moments.schema))
 
 
 def distinct_yearly_demand(issues: DataFrame, adjustments: DataFrame,
@@ -103,3 +116,9 @@ def start_stock_forecast(spark: SparkSession, issues_source: str, adjustments_so
     agg = distinct_yearly_demand(ledger_stream(spark, issues_source), ledger_stream(spark, adjustments_source),
                                  cfg)
     return start_changelog(agg, out_dir, checkpoint, available_now)
+
+
+def current_yearly_demand(spark: SparkSession, out_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The yearly totals behind the streaming forecast."""
+    none = no_rows(spark, LEDGER_SCHEMA)
+    return current_totals(spark, out_dir, ["part_id"], distinct_yearly_demand(none, none, cfg).schema)
