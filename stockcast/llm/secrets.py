@@ -2,16 +2,17 @@
 
 Known forms (assignments to names such as ``password``, access keys, long
 hexadecimal strings) are found by pattern.  Any other long string is put
-through a battery of tests for the encoding its characters suggest:
+through a battery of tests against an even use of the alphabet that its
+characters suggest:
 
-* chi-squared: how evenly it uses the encoding's alphabet,
+* chi-squared (as a likelihood ratio): how often it uses each character,
 * runs: how often it changes between upper case, lower case and digits,
-* serial correlation: whether vowels and consonants alternate as in speech.
+* serial correlation: whether neighbours follow each other as in words.
 
-Each gives the chance that ordinary writing of that length looks so random;
-the chances are combined, and the strings of a text are accepted by a
-false-discovery rule that trusts longer strings more, as they carry more
-evidence.
+Each gives the odds of an even draw against ordinary writing.  Writing reaches
+joint odds of x to 1 with a chance of at most 1 / x; the strings of a text are
+accepted by a false-discovery rule on these chances that trusts longer strings
+more, as they carry more evidence.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,54 +36,76 @@ HEX = re.compile(rb"[0-9a-f]{32,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
-#: Characters of each encoding, narrowest first.
-ENCODINGS = (("decimal", b"0123456789"), ("hex", b"0123456789abcdef"), ("hex", b"0123456789ABCDEF"),
-             ("base32", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), ("base36", b"0123456789abcdefghijklmnopqrstuvwxyz"),
-             ("base64", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="))
-#: Ordinary writing: chance that two, and three, letters of a text are equal; chance of a change of case or to a digit; correlation of neighbours by vowel.
-SAME_TWO, SAME_THREE, CHANGE, ALTERNATION = 0.066, 0.0058, 0.12, -0.3
+#: Upper case, lower case and digits of each encoding, narrowest first.  Signs between them say nothing.
+ENCODINGS = {
+    "decimal": ("", "", "0123456789"),
+    "hex": ("", "abcdef", "0123456789"), "upper-case hex": ("ABCDEF", "", "0123456789"),
+    "lower-case letters": ("", ascii_lowercase, ""), "upper-case letters": (ascii_uppercase, "", ""),
+    "base32": (ascii_uppercase, "", "234567"), "lower-case base32": ("", ascii_lowercase, "234567"),
+    "base36": ("", ascii_lowercase, "0123456789"), "upper-case base36": (ascii_uppercase, "", "0123456789"),
+    "letters": (ascii_uppercase, ascii_lowercase, ""), "base64": (ascii_uppercase, ascii_lowercase, "0123456789"),
+}
+#: Ordinary writing: -4 ln of the chance of each letter, a to z, as a digit of base 36; the same after each letter, and last at a word's start.
+LETTERS = "aied8iffaoicfabfnabadhjlgm"
+PAIRS = """
+    ifcdgieicng9c8ieo8b9fgilek 8gij7nlkajn9ki9mo9dgalnoho 9mfk8ml8bpccli7lncgadnnoio 9lje5lhk7nnfigaloccicikofo
+    bjdadhgkgolbd9hgk78cjfifhm 9mik8akm7pnbli8lpahcbnmoip 9lkj6me9apndjcalp9dgcnnogo 7lkj6nlk8pnhjg7lodhbdnlogo
+    dhadbgdliojbe6agndaakenlmj 6nlk7mmldnmkmh6kmigj7noomp alkj4jkh6okelcdjpg9hfnkofo 8kjd7ikl8oj8ii9jpidedjmobo
+    7djk6lll8pnidh9apieidnnoho bmb99h7kbmhikecloia8ghmnhn ggeeghgkfnhbb7cdp8dcafdlin 8mkj7nldbpnaki8bp7eddnnoip
+    hlllhnmmipngliiloiii1noomp 9kge6kgk9pggfe9joebbehloeo cldi8klb9phghgbdmia6cmioho 9lhk7ll97pnfjhalpacddmioen
+    dedebidldokac8idp89aklnlkm 9nlk3nll6pnjliblpiiijnoojp 6kji7lla8pkglb8lpdchjnjljo ak9lajmf8pnjiif6nii7gkmhhp
+    bgef8jkkbolccc8coe8dhmgojm 7mlk4mli8pmfkiampijidngodb acaccdedcihdceeblc9bggenjm
+""".split()
+#: Chance of upper case, lower case and a digit after each of them, and last at a word's start.
+CHANGES = ((0.5, 0.45, 0.05), (0.04, 0.93, 0.03), (0.1, 0.2, 0.7), (0.3, 0.6, 0.1))
+#: Largest share of equal pairs among the steps from character to character; counting up and repeating have more.
+EQUAL_STEPS = 0.2
 FALSE_DISCOVERIES = 0.001
 
-
-def encoding(token: bytes) -> tuple[str, int]:
-    """The narrowest encoding that has all characters of the token, and its alphabet's size."""
-    used = set(token)
-    return next(((name, len(chars)) for name, chars in ENCODINGS if used <= set(chars)), ("text", 94))
-
-
-def _above(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2))
-
-
-def _least_changes(changes: int, places: int) -> float:
-    """Chance of at least so many changes in ordinary writing."""
-    return min(1.0, sum(math.comb(places, k) * CHANGE ** k * (1 - CHANGE) ** (places - k) for k in range(changes, places + 1))) if places < 500 \
-        else _above((changes - places * CHANGE) / math.sqrt(places * CHANGE * (1 - CHANGE)))
+_CASE, _LETTER = np.full(256, 3), np.full(256, 26)
+for _case, _characters in enumerate(ENCODINGS["base64"]):
+    _CASE[list(_characters.encode())] = _case
+    if _case < 2:
+        _LETTER[list(_characters.encode())] = range(26)
+_LETTER_LOG = np.array([int(c, 36) for c in LETTERS]) / -4
+_PAIR_LOG = np.array([[int(c, 36) for c in row] for row in PAIRS]) / -4
+_CHANGE_LOG = np.log(CHANGES)
+
+
+def encoding(token: bytes) -> str:
+    """The narrowest encoding that has all letters and digits of the token."""
+    used = {chr(b) for b in set(token) if _CASE[b] < 3}
+    return next(name for name, cases in ENCODINGS.items() if used <= set("".join(cases)))
+
+
+def log_odds(token: bytes) -> tuple[float, float, float]:
+    """Chi-squared, runs and serial correlation: the log odds of an even use of
+    the token's encoding against ordinary writing."""
+    data = np.frombuffer(token, np.uint8)
+    sizes = np.array([len(c) for c in ENCODINGS[encoding(token)]])
+    case, letter = _CASE[data], _LETTER[data]
+    before = np.concatenate([[3], case[:-1]])
+    case, before, follows = case[case < 3], before[case < 3], np.concatenate([[26], letter[:-1]])[letter < 26]
+    letter, of_letters = letter[letter < 26], case[case < 2]
+    even = float(np.sum(-np.log(sizes[of_letters]) - _LETTER_LOG[letter]))
+    share = np.log(sizes[case] / sizes.sum())
+    if not (case == 1).any():  # words all in capitals change as lower-case ones do
+        case, before = np.where(case == 0, 1, case), np.where(before == 0, 1, before)
+    runs = float(np.sum(share - _CHANGE_LOG[before, case]))
+    serial = float(np.sum(_LETTER_LOG[letter] - _PAIR_LOG[follows, letter]))
+    return even, runs, serial
 
 
 def chance_of_writing(token: bytes) -> float:
-    """The chance that ordinary writing of this length looks so random."""
-    name, size = encoding(token)
-    n = len(token)
-    if name == "decimal" or n < 2:
+    """The most that the chance can be that ordinary writing looks so random."""
+    if encoding(token) == "decimal":
+        return 1.0
+    steps = Counter(np.diff(np.frombuffer(token, np.uint8).astype(int)).tolist())
+    n = steps.total()
+    if n < 2 or sum(c * (c - 1) for c in steps.values()) > EQUAL_STEPS * n * (n - 1):
         return 1.0
-    # Chi-squared against an even use of the alphabet, as a count of equal pairs, against what writing has.
-    pairs = sum(c * (c - 1) / 2 for c in Counter(token).values())
-    expected = n * (n - 1) / 2 * SAME_TWO
-    spread = math.sqrt(n * (n - 1) / 2 * (SAME_TWO - SAME_TWO ** 2) + n * (n - 1) * (n - 2) * (SAME_THREE - SAME_TWO ** 2))
-    even = _above((expected - pairs) / spread) if size > 16 else 0.5
-    kinds = ["d" if 48 <= b < 58 else "U" if 65 <= b < 91 else "l" if 97 <= b < 123 else "." for b in token]
-    # A change at a separator is how ordinary compound words look.
-    runs = _least_changes(sum(a != b and "." not in (a, b) for a, b in zip(kinds, kinds[1:], strict=False)), n - 1)
-    vowel = np.array([b in b"aeiouyAEIOUY" for b in token], float)
-    if vowel.std() > 0 and size > 16:
-        r = float(np.clip(np.mean((vowel[1:] - vowel.mean()) * (vowel[:-1] - vowel.mean())) / vowel.var(), -0.99, 0.99))
-        serial = _above((math.atanh(r) - math.atanh(ALTERNATION)) * math.sqrt(max(n - 3, 1)))
-    else:
-        serial = 0.5
-    # Fisher's combination of three chances.
-    half = -sum(math.log(max(p, 1e-300)) for p in (even, runs, serial))
-    return math.exp(-half) * (1 + half + half * half / 2)
+    # The encoding was chosen by the token itself, so each has its share of the chance.
+    return min(1.0, len(ENCODINGS) * math.exp(-max(sum(log_odds(token)), 0.0)))
 
 
 def discoveries(tokens: list[bytes], rate: float = FALSE_DISCOVERIES) -> list[int]:
