@@ -6,14 +6,17 @@ semi-Markov conditional random field: it scores whole candidate spans by what
 they look like (shape, number of digits, check digits, neighbours) and chooses
 boundaries and types together, over all ways to cut a stretch of text into
 spans of bounded length and single tokens outside.  It learns from the fixed
-forms in a sample of the documents, so it generalises their looks.
+forms in a sample of the documents, from copies of them in other spellings, and
+from ordinary numbers such as dates and amounts.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,17 @@ TRAINING_DOCUMENTS, TRAINING_STRETCHES = 4000, 1500
 #: Longest span in tokens.
 SPAN_TOKENS = 15
 
+#: Fixed forms and ordinary texts that are learned from besides the documents': 9 stands for any digit, x for any letter.
+FORMS = ("xxxx.9@xxxx.xxx", "xxxxx@xxx.xxxxxx.xx", "99.9.99.9", "199.99.9.99", "4999 9999 9999 9999", "5999999999999999", "+9 (999) 999-9999", "+99 99 9999999")
+ORDINARY = ("9", "999", "99999", "99999999", "9999999999", "9999999999999", "9999999999999999", "9.99", "9.9.9", "99,999.99", "9,999,999,999.99",
+            "9999-99-99", "99.99.9999", "09.09.9999", "99/99/9999", "09/09/9999", "9999-99-99 99:99:99", "9999-99-99x99:99:99", "99:99", "09:99", "9999-9999", "9999 9999", "999-9-99-999999-9",
+            "9 999 999", "99 999 999 999", "99 99 99 99 99 99", "999 999 999 999", "9.9 9.9 99.9 9.99 9.9", "x9", "xx-9999", "xxx-9999-999999", "@xxxxx9", "@xxxx",
+            "9x99xx9x999x9x9x99x9", "99999999-99x9-9x99-x999-999999x99999", "9999.99999", "9.9999999999", "9.99999999999999", "99.9999999999", "999.999.999,99", "99-999", "(9999)", "99 @ 9.99")
+#: Copies of each of them, and other spellings of each fixed form.
+COPIES, SPELLINGS = 16, 8
+#: With so many digits, what no fixed form covers may be personal data all the same.
+DOUBTFUL_DIGITS = 9
+
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -74,6 +88,69 @@ def known_forms(text: str) -> list[Span]:
     return spans + [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
 
 
+def other_spelling(kind: int, span: str, rng: random.Random) -> str:
+    """A fixed form as people also write it, which the patterns miss."""
+    digits = _digits(span)
+    if kind == 0:
+        name, _, host = span.partition("@")
+        return rng.choice([f"{name}@{host.split('.')[0]}", f"{name}[@]{host}"])
+    if kind == 1:
+        return rng.choice(["[.]", "(.)"]).join(span.split("."))
+    if kind == 2:
+        return rng.choice("./_").join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    sign, area = rng.choice("  --./"), rng.choice((1, 2, 3, 3, 3, 4))
+    number = digits[-9:] if area < 3 else digits[-10:].zfill(10)
+    code, rest = number[:area], number[area:]
+    country = "00" + str(rng.randrange(1, 999)) + rng.choice([" ", sign, ""]) if rng.random() < 0.4 else ""
+    if not country and (area == 1 or rng.random() < 0.5):
+        code = "0" + code[area > 2 and rng.randrange(2):]
+    code = f"({code}) " if area > 1 and rng.random() < 0.4 else code + sign
+    if area == 1 or rng.random() < 0.1:
+        first = len(rest) % 2 * 3
+        parts = [rest[:first]] * (first > 0) + re.findall("[0-9]{2}", rest[first:])
+    else:
+        parts = [rest] if rng.random() < 0.3 else [rest[:3], rest[3:]]
+    return country + code + rng.choice([sign, sign, "-"]).join(parts)
+
+
+def _made_up(form: str, rng: random.Random) -> str:
+    return re.sub("[9x]", lambda m: rng.choice("123456789" if m[0] == "9" and not m.start() else "0123456789" if m[0] == "9" else ascii_lowercase), form)
+
+
+def _apart(spans: list[Span]) -> list[Span]:
+    """Spans in order of their start, without those that overlap an earlier one."""
+    out: list[Span] = []
+    for span in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if not out or span[1] >= out[-1][2]:
+            out.append(span)
+    return out
+
+
+def examples(texts: list[str]) -> list[tuple[str, list[Span]]]:
+    """Texts to learn from with all their personal data: the given ones, made-up
+    ones, and copies with other spellings.  A given text is left out when what
+    the fixed forms do not cover may be personal data too."""
+    rng = random.Random(0)
+    out = [(t, _apart(known_forms(t))) for t in (_made_up(f, rng) for f in (*FORMS, *ORDINARY) for _ in range(COPIES))]
+    for text in texts:
+        spans, rest = _apart(known_forms(text)), text
+        for _, start, end in reversed(spans):
+            rest = rest[:start] + rest[end:]
+        if "@" not in rest and len(_digits(rest)) < DOUBTFUL_DIGITS:
+            out.append((text, spans))
+    for text, spans in [x for x in out if x[1]]:
+        for _ in range(SPELLINGS):
+            copy, done, places = "", 0, []
+            for kind, start, end in spans:
+                copy += text[done:start]
+                spelling, done = other_spelling(kind, text[start:end], rng), end
+                places.append((kind, len(copy), len(copy) + len(spelling)))
+                copy += spelling
+            out.append((copy + text[done:], places))
+    rng.shuffle(out)
+    return out
+
+
 def looks(text: str, start: int, end: int) -> list[str]:
     """What a whole span looks like."""
     span = text[start:end]
@@ -81,7 +158,8 @@ def looks(text: str, start: int, end: int) -> list[str]:
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", span))
     open_left = start > 0 and (text[start - 1].isalnum() or text[start - 1] in "+-.@_(")
     open_right = end < len(text) and (text[end].isalnum() or text[end] in "-@_)")
-    found = ["any", f"shape {shape}", f"digits {min(len(digits), 20)}", f"signs {''.join(sorted(set(re.sub(r'[a9]', '', shape))))}", f"open {open_left}{open_right}"]
+    groups = "-".join(str(len(g)) for g in re.findall(r"[0-9]+", span))
+    found = ["any", f"groups {groups} {digits[:1] == '0'}", f"zeros {len(digits) - len(digits.lstrip('0'))}", f"shape {shape}", f"digits {min(len(digits), 20)}", f"signs {''.join(sorted(set(re.sub(r'[a9]', '', shape))))}", f"open {open_left}{open_right}"]
     if "@" in span:
         name, _, domain = span.partition("@")
         found.append(f"address {bool(name)} {'@' in domain} {'.' in domain} {' ' in span}")
@@ -143,17 +221,10 @@ class SpanField:
         return found[::-1]
 
     def learn(self, texts: list[str], epochs: int = 6, rate: float = 0.3) -> SpanField:
-        """Raise the probability of the cuts that have exactly the fixed forms."""
-        examples = []
-        for text in texts:
-            n, spans = self.candidates(text)
-            truth, reached = {}, 0
-            for kind, start, end in sorted(known_forms(text), key=lambda s: (s[1], -s[2])):
-                if start >= reached:
-                    truth[(start, end)], reached = kind, end
-            examples.append((n, spans, truth))
+        """Raise the probability of the cuts that have exactly the personal data of the examples."""
+        learned = [(*self.candidates(text), {(start, end): kind for kind, start, end in spans}) for text, spans in examples(texts)]
         for epoch in range(epochs):
-            for n, spans, truth in examples:
+            for n, spans, truth in learned:
                 if not spans:
                     continue
                 scores = self.scores(spans)
@@ -190,7 +261,7 @@ def _chances(n: int, spans: list, scores: np.ndarray) -> np.ndarray:
 
 def learn_field(docs: DataFrame) -> SpanField:
     """A field learned from at most ``TRAINING_STRETCHES`` stretches of at most
-    ``TRAINING_DOCUMENTS`` documents, chosen by hash.  Without any, it finds nothing."""
+    ``TRAINING_DOCUMENTS`` documents, chosen by hash, and from made-up ones."""
     chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).distinct()
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
