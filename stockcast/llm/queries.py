@@ -13,7 +13,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from stockcast.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, secrets, sharding, token_counts, token_files
 from stockcast.session import work_dir
@@ -112,13 +111,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_joined(known), 256).alias("base_sha256"), _joined(spans).alias("spans"))
 
 
-def piece_scores(name: str, folder: str | None = None) -> list[tuple[str, float]]:
-    """The ordinary pieces of a sentencepiece model with their scores."""
-    model = SentencePieceProcessor(model_file=str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a sentencepiece model's file."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of vocabulary pieces in every document."""
-    return token_counts.count_tokens(table(spark, tables_dir, "documents"), piece_scores("piece_bpe_32k.model"))
+    docs = table(spark, tables_dir, "documents")
+    return token_counts.count_tokens(docs, token_counts.learn_scores(docs, piece_model("piece_bpe_32k.model")))
