@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase
 
 import numpy as np
@@ -178,15 +178,20 @@ class SpanField:
     def __init__(self, weights: dict[str, np.ndarray] | None = None):
         self.weights = weights or {}
 
-    def candidates(self, text: str) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
-        """Number of tokens; each span as first token, end token, start, end and looks."""
-        tokens = [m.span() for m in _TOKEN.finditer(text)]
+    def candidates(self, text: str, taken: Sequence[tuple[int, int]] = ()) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
+        """Number of tokens; each span that overlaps no taken one as first token, end token, start, end and looks."""
+        tokens, covered = [m.span() for m in _TOKEN.finditer(text)], bytearray(len(text))
+        for a, b in taken:
+            a, b = max(a, 0), min(b, len(text))
+            covered[a:b] = b"\1" * (b - a)
         out = []
         for i, (start, _) in enumerate(tokens):
             if text[start].isspace():
                 continue
             for j in range(i, min(i + SPAN_TOKENS, len(tokens))):
                 end = tokens[j][1]
+                if covered.find(1, tokens[j][0], end) >= 0:
+                    break
                 if text[end - 1].isalnum() and re.search(r"[0-9@]", text[start:end]):
                     out.append((i, j + 1, start, end, looks(text, start, end)))
         return len(tokens), out
@@ -195,9 +200,9 @@ class SpanField:
         zero = np.zeros(len(KINDS))
         return np.array([sum((self.weights.get(x, zero) for x in s[4]), zero) for s in spans]).reshape(-1, len(KINDS))
 
-    def best(self, text: str) -> list[Span]:
-        """The cut with the highest score."""
-        n, spans = self.candidates(text)
+    def best(self, text: str, taken: Sequence[tuple[int, int]] = ()) -> list[Span]:
+        """The cut with the highest score of what is not taken."""
+        n, spans = self.candidates(text, taken)
         if not spans:
             return []
         scores, ending = self.scores(spans), [[] for _ in range(n + 1)]
@@ -283,10 +288,12 @@ def spans_of(text: bytes, field: SpanField) -> list[Span]:
     taken = sorted((s, e) for _, s, e in spans)
     for stretch in _STRETCH.finditer(string):
         lo, hi = stretch.span()
-        near = [(s, e) for s, e in taken if s < hi and lo < e] if taken else []
-        if near and sum(e - s for s, e in near) >= 0.8 * (hi - lo):
-            continue
-        spans += [(k, lo + s, lo + e) for k, s, e in field.best(stretch[0]) if all(lo + e <= a or b <= lo + s for a, b in near)]
+        near = [(s - lo, e - lo) for s, e in taken if s < hi and lo < e]
+        left, done = "", 0
+        for start, end in near:
+            left, done = left + stretch[0][done:max(start, done)], max(done, end)
+        if re.search("[0-9@]", left + stretch[0][done:]):
+            spans += [(k, lo + s, lo + e) for k, s, e in field.best(stretch[0], near)]
     return sorted(spans)
 
 
