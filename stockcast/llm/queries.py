@@ -14,7 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, secrets, sharding, token_counts, token_files
+from stockcast.llm import (bpe, decontamination, language, near_duplicates, personal_data, quality, ranked_search, secrets, sharding,
+                           token_counts, token_files, vector_codes, vector_search)
 from stockcast.session import work_dir
 
 #: The id that ends each document in token files.
@@ -120,3 +121,18 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of vocabulary pieces in every document."""
     docs = table(spark, tables_dir, "documents")
     return token_counts.count_tokens(docs, token_counts.learn_scores(docs, piece_model("piece_bpe_32k.model")))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their terms."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors and how far each is from its vector."""
+    return vector_codes.compress(table(spark, tables_dir, "embeddings"))
