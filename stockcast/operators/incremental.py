@@ -13,32 +13,46 @@ only aggregated (partial max per task), never collected.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 ANCHOR_FIELDS = ["part_id", "txn_date", "comment", "original_qty"]
+ANCHOR_SCHEMA = StructType([
+    StructField("ledger", StringType()), StructField("rows", LongType()), StructField("entry_no", LongType()),
+    StructField("part_id", StringType()), StructField("txn_date", DateType()), StructField("comment", StringType()),
+    StructField("original_qty", LongType())])
 
 
-def ledger_anchor(ledger: DataFrame, name: str) -> DataFrame:
-    """One row: the ledger's row count and its last loaded row (NULL fields
-    when the ledger is empty).
+def _all(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
-    The count and the largest ``entry_no`` are read first (one column, one
-    number to the driver); the row itself is then fetched with an equality
-    filter on ``entry_no``, which Parquet row-group statistics prune, so the
-    wide columns of the ledger are not scanned.
+
+def in_memory(few: DataFrame) -> DataFrame:
+    """A small table, a row per ledger or export, computed once."""
+    return few.sparkSession.createDataFrame(few.collect(), few.schema)
+
+
+def ledger_anchors(ledgers: dict[str, DataFrame]) -> DataFrame:
+    """Per ledger its row count and its last loaded row (NULL fields when the
+    ledger is empty).
+
+    The counts and the largest ``entry_no`` are read first (one column, one
+    number per ledger to the driver); the rows themselves are then fetched with
+    an equality filter on ``entry_no``, which Parquet row-group statistics prune,
+    so the wide columns of the ledgers are not scanned.
     """
-    stats = ledger.agg(F.count(F.lit(1)).alias("rows"), F.max("entry_no").alias("m")).first()
+    top = {r["ledger"]: r for r in _all([
+        rows.agg(F.lit(name).alias("ledger"), F.count(F.lit(1)).alias("rows"), F.max("entry_no").alias("entry_no"))
+        for name, rows in ledgers.items()]).collect()}
     last = F.max_by(F.struct("entry_no", *ANCHOR_FIELDS), F.col("entry_no"))
-    if stats["m"] is None:
-        row = ledger.where(F.lit(False))
-    else:
-        row = ledger.where(F.col("entry_no") == F.lit(stats["m"]))
-    return (row.agg(last.alias("a"))
-            .select(F.lit(name).alias("ledger"), F.lit(stats["rows"]).cast("bigint").alias("rows"),
-                    "a.entry_no", *[f"a.{c}" for c in ANCHOR_FIELDS]))
+    return in_memory(_all([
+        rows.where(F.col("entry_no") == F.lit(top[name]["entry_no"]).cast("bigint")).agg(last.alias("a")).select(
+            F.lit(name).alias("ledger"), F.lit(top[name]["rows"]).cast("bigint").alias("rows"), "a.entry_no", *[f"a.{c}" for c in ANCHOR_FIELDS])
+        for name, rows in ledgers.items()]))
 
 
 def anchor_matches(parsed: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Export loading: which file to load, how its lines parse, where it meets the
 stored ledger, and what an incremental load would append.
 
-These jobs only read; ``stockcast.plans.refresh`` performs the writes with
-the same plans.  The export lines come as a DataFrame with ``file_name``,
+These jobs leave the ledgers alone; ``stockcast.plans.refresh`` writes to them
+with the same plans.  The export lines come as a DataFrame with ``file_name``,
 ``line_no`` and the text fields, either from the export tables or from CSV
 files read by ``stockcast.sources.exports.read_export_folder``.
 """
@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators.incremental import (anchor_matches, consecutive_order, ledger_anchor as anchor_of,
-                                             lines_above, load_cutoffs)
+from stockcast.operators.incremental import (anchor_matches, consecutive_order, in_memory, ledger_anchors, lines_above,
+                                             load_cutoffs)
 from stockcast.operators.stock import available_quantity_col
+from stockcast.session import work_dir
 from stockcast.sources.exports import (LEDGER_KEYWORDS, SNAPSHOT_KEYWORDS, date_in_name, newest_files, parse_ledger_lines,
                                        parse_snapshot_lines, target_of)
 from stockcast.sources.schemas import RECORD_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_MONEY
+from stockcast.sources.store import write_quarantine
 from stockcast.sources.tables import LEDGERS, Inventory
 
 APPEND_COLUMNS = ["ledger", "line_no", "load_order"] + RECORD_COLUMNS
@@ -42,26 +44,20 @@ class LedgerLoadStatus:
     error: str | None
 
 
-def anchors_of(ledgers: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name in LEDGERS:
-        if name in ledgers:
-            one = anchor_of(ledgers[name], name)
-            out = one if out is None else out.unionByName(one)
-    return out
-
-
 def plan_ledger_load(ledgers: dict[str, DataFrame], lines: DataFrame, anchors: DataFrame | None = None,
                      files: DataFrame | None = None) -> LedgerLoadPlan:
     """Plan the load of each ledger's newest export file (or of ``files``,
-    one (ledger, file_name) row per ledger) against ``anchors`` (by default
-    the last stored rows of ``ledgers``)."""
-    anchors = anchors if anchors is not None else anchors_of(ledgers)
+    (ledger, file_name) rows) against ``anchors`` (by default the last stored
+    rows of ``ledgers``).
+
+    The files, anchors and matches are a row per file at most and are looked up
+    first, so whatever reads the new lines is one pass over those files."""
+    anchors = anchors if anchors is not None else ledger_anchors(ledgers)
     if files is None:
         files = newest_files(lines, LEDGER_KEYWORDS).select(F.col("target").alias("ledger"), "file_name")
-    parsed = parse_ledger_lines(lines).where(F.col("ledger").isNotNull())
-    current = parsed.join(F.broadcast(files), ["ledger", "file_name"], "left_semi")
-    cutoffs = load_cutoffs(files, anchors, anchor_matches(current, anchors))
+    files = in_memory(files)
+    current = parse_ledger_lines(lines.where(F.col("file_name").isin([r["file_name"] for r in files.collect()])))
+    cutoffs = in_memory(load_cutoffs(files, anchors, anchor_matches(current, anchors)))
     return LedgerLoadPlan(cutoffs=cutoffs, new_lines=lines_above(current, cutoffs))
 
 
@@ -115,7 +111,7 @@ def snapshot_export_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_anchor(spark: SparkSession, root: str) -> DataFrame:
     """The last loaded row and the row count of each stored ledger."""
-    return anchors_of(_ledgers(Inventory(spark, root)))
+    return ledger_anchors(_ledgers(Inventory(spark, root)))
 
 
 def anchor_match_position(spark: SparkSession, root: str) -> DataFrame:
@@ -123,12 +119,9 @@ def anchor_match_position(spark: SparkSession, root: str) -> DataFrame:
     many lines lie above that point."""
     inv = Inventory(spark, root)
     plan = plan_ledger_load(_ledgers(inv), inv.ledger_exports)
-    per_file = inv.ledger_exports.groupBy("file_name").agg(F.count(F.lit(1)).alias("all_lines"))
     above = plan.new_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("above"))
-    c = plan.cutoffs.join(per_file, "file_name", "left").join(above, "file_name", "left")
-    new_lines = (F.when(F.col("empty_ledger"), F.col("all_lines"))
-                 .when(F.col("match_line_no").isNull(), F.lit(None).cast("bigint"))
-                 .otherwise(F.coalesce("above", F.lit(0).cast("bigint"))))
+    c = plan.cutoffs.join(above, "file_name", "left")
+    new_lines = F.when(F.col("empty_ledger") | F.col("match_line_no").isNotNull(), F.coalesce("above", F.lit(0).cast("bigint")))
     return c.select("ledger", "file_name", "match_line_no", new_lines.alias("new_lines"))
 
 
@@ -163,9 +156,12 @@ def export_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return groups.where(F.col("n") >= 2).select("ledger", "part_id", "txn_date", "original_qty", "line_nos")
 
 
-def export_line_audit(spark: SparkSession, root: str) -> DataFrame:
+def export_line_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every export line that cannot be loaded, the fields at fault and
-    whether it lies in the part of its file that a load would take."""
+    whether it lies in the part of its file that a load would take.
+
+    The lines are written to ``out_dir`` (by default a new folder under the
+    session's working folder), a folder per export, and returned as read back."""
     inv = Inventory(spark, root)
     files = (inv.ledger_exports.select("file_name").distinct()
              .withColumn("ledger", target_of("file_name", LEDGER_KEYWORDS)).where(F.col("ledger").isNotNull()))
@@ -177,7 +173,9 @@ def export_line_audit(spark: SparkSession, root: str) -> DataFrame:
                           F.coalesce("position", F.lit("old")).alias("position")))
     snap_bad = (parse_snapshot_lines(inv.on_hand_export).where(~F.col("valid"))
                 .select("file_name", "line_no", "bad_fields", F.lit("new").alias("position")))
-    return ledger_bad.unionByName(snap_bad)
+    bad, out_dir = ledger_bad.unionByName(snap_bad), out_dir or work_dir(spark, "bad-lines")
+    write_quarantine(bad, out_dir)
+    return spark.read.schema(bad.schema).parquet(out_dir).select(*bad.columns)
 
 
 def newest_snapshot_lines(on_hand_export: DataFrame) -> DataFrame:
@@ -225,7 +223,7 @@ def replay_exports(spark: SparkSession, ledgers: dict[str, DataFrame], lines: Da
     The loop runs over files, not rows: each step is one Spark plan, and only
     its outcome (a count and the new anchor row) reaches the driver.
     """
-    anchors = {r["ledger"]: r.asDict() for r in anchors_of(ledgers).collect()}
+    anchors = {r["ledger"]: r.asDict() for r in ledger_anchors(ledgers).collect()}
     done = {name: 0 for name in anchors}
     steps = []
     schema = "ledger string, rows bigint, entry_no bigint, part_id string, txn_date date, " \

@@ -7,8 +7,8 @@ vendor report.
 ``refresh_and_report`` runs the three in order, as one refresh of the
 application.
 
-A load is one write: its rows and where they come from are stored together, so
-it has happened or it has not, and can be repeated under its batch name.
+A load is published in one step, with its rows and where they come from: it has
+happened or it has not, and can be repeated under its batch name.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.plans.loads import (LedgerLoadStatus, appended_rows, load_statuses, newest_snapshot_lines,
@@ -52,19 +53,17 @@ class SnapshotResult:
     error: str | None
 
 
-def _quarantine_ledger_lines(store: InventoryStore, lines: DataFrame, file_names: list[str], batch: str) -> None:
+def _quarantine_ledger_lines(store: InventoryStore, lines: DataFrame, file_names: list[str]) -> None:
     if not file_names:
         return
     bad = (parse_ledger_lines(lines.where(F.col("file_name").isin(file_names)))
            .where(~F.col("valid")).select("file_name", "line_no", "bad_fields"))
-    raw = lines.select("file_name", "line_no", *LEDGER_EXPORT_FIELDS)
-    store.quarantine(bad.join(raw, ["file_name", "line_no"]).withColumn("batch", F.lit(batch))
-                     .select("batch", "file_name", "line_no", "bad_fields",
-                             F.to_json(F.struct(*LEDGER_EXPORT_FIELDS)).alias("text")))
+    text = lines.select("file_name", "line_no", F.to_json(F.struct(*LEDGER_EXPORT_FIELDS)).alias("text"))
+    store.quarantine(bad.join(text, ["file_name", "line_no"]))
 
 
-def load_ledger_exports(spark: SparkSession, store: InventoryStore, lines: DataFrame,
-                        files: DataFrame | None = None, batch: str | None = None) -> LoadResult:
+def load_ledger_exports(spark: SparkSession, store: InventoryStore, lines: DataFrame, files: DataFrame | None = None,
+                        batch: str | None = None, keys: dict[str, str] | None = None) -> LoadResult:
     """Append the not-yet-loaded lines of each ledger's newest export (or of
     ``files``: one (ledger, file_name) row per ledger) to the store.
 
@@ -73,29 +72,34 @@ def load_ledger_exports(spark: SparkSession, store: InventoryStore, lines: DataF
     to the quarantine.  Loading an export twice appends nothing, because the
     second run finds the first run's last row at the top of the file; a longer
     export under the same name appends its new lines.  A ``batch`` that has
-    been loaded is not loaded again.
+    been loaded is not loaded again.  With ``keys`` (by file name), the outcome of
+    each file is stored under its key in the same step as the rows.
     """
     batch = batch or uuid.uuid4().hex
     if store.has_batch(batch):
         return LoadResult(appended=appended_in_batch(store, batch), statuses=[])
-    plan = plan_ledger_load(store.ledgers(), lines, files=files)
+    state = store.state()
+    plan = plan_ledger_load({}, lines, anchors=store.anchors(state), files=files)
     statuses = load_statuses(plan)
     for s in statuses:
         if s.error:
             log.error("ledger %s not loaded: %s", s.ledger, s.error)
-    _quarantine_ledger_lines(store, lines, [s.file_name for s in statuses if s.invalid_lines], batch)
+    _quarantine_ledger_lines(store, lines, [s.file_name for s in statuses if s.invalid_lines])
+    outcomes = {keys[s.file_name]: s.error for s in statuses} if keys else {}
     ok = [s for s in statuses if s.error is None and s.new_lines > 0]
+    if outcomes and not ok:
+        store.note(outcomes)
     if ok:
-        prior = store.appended().groupBy("ledger").agg(F.count(F.lit(1)).alias("prior"))
-        rows = appended_rows(plan, ok).join(prior, "ledger", "left")
-        store.append(rows.withColumn("history_order", F.col("load_order") + F.coalesce("prior", F.lit(0))), batch)
+        prior = F.lit(0)
+        for name, row in store.last_rows(state).items():
+            prior = F.when(F.col("ledger") == name, F.lit(row["appended"])).otherwise(prior)
+        store.append(appended_rows(plan, ok).withColumn("history_order", F.col("load_order") + prior), batch, outcomes)
     return LoadResult(appended=appended_in_batch(store, batch), statuses=statuses)
 
 
 def appended_in_batch(store: InventoryStore, batch: str | None = None) -> DataFrame:
     """Appended ledger rows (of one batch, or all) with their file, line and load orders."""
-    rows = store.appended()
-    return (rows if batch is None else rows.where(F.col("batch") == batch)).select(*APPENDED_COLUMNS)
+    return store.appended(batch).select(*APPENDED_COLUMNS)
 
 
 def replace_snapshot(spark: SparkSession, store: InventoryStore, lines: DataFrame) -> SnapshotResult:
@@ -112,10 +116,7 @@ def replace_snapshot(spark: SparkSession, store: InventoryStore, lines: DataFram
     if counts["taken"] and current and counts["taken"] < current:
         return SnapshotResult(store.on_hand, store.current_snapshot_version(), None)
     if counts["bad"]:
-        batch = uuid.uuid4().hex
-        store.quarantine(parsed.where(~F.col("valid")).select(
-            F.lit(batch).alias("batch"), "file_name", "line_no", "bad_fields",
-            F.lit(None).cast("string").alias("text")))
+        store.quarantine(parsed.where(~F.col("valid")).select("file_name", "line_no", "bad_fields", F.lit(None).cast("string").alias("text")))
         err = f"{counts['bad']} of {counts['n']} snapshot lines do not parse"
         log.error("snapshot not replaced: %s", err)
         return SnapshotResult(store.on_hand, store.current_snapshot_version(), err)
@@ -123,40 +124,52 @@ def replace_snapshot(spark: SparkSession, store: InventoryStore, lines: DataFram
     return SnapshotResult(store.on_hand, version, None)
 
 
-def report_rows(tables, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The four-section vendor report from any object with ``parts``,
-    ``issues``, ``receipts``, ``on_hand`` and ``invoices`` tables."""
-    detail = detail_from_tables(tables.parts, tables.issues, tables.receipts, tables.on_hand,
+def report_rows(tables: Inventory | InventoryStore, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The four-section vendor report of some tables."""
+    detail = detail_from_tables(tables.parts, tables.issues, tables.ledger("receipts", cfg.years), tables.on_hand,
                                 tables.invoices, cfg)
     return tag_report_groups(report_from_detail(detail, cfg), cfg.vendor_groups)
 
 
-def export_report(spark: SparkSession, tables, out_dir: str, run_date: str | None = None,
-                  cfg: ForecastConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
-    """Write the dated report, one folder per run date, and return what was
-    written for that date as read back.  ``run_date`` defaults to today.
+def _editions(spark: SparkSession, folder: str) -> list[str]:
+    return [n for n in fs.list_names(spark, folder, dirs=True) if n.startswith("edition=")]
+
 
-    A rerun replaces all sections of its date, also those that have no rows any
-    more, and leaves other dates alone.
+def export_report(spark: SparkSession, tables: Inventory | InventoryStore, out_dir: str, run_date: str | None = None,
+                  cfg: ForecastConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
+    """Write the dated report, a folder per run date and report group, and
+    return what was written for that date as read back.  ``run_date`` defaults
+    to today.
+
+    A rerun writes a new edition of its date beside the old one and leaves other
+    dates alone.  An edition counts once Spark has committed it, so a rerun that
+    fails leaves the old report readable, and one that succeeds replaces all
+    sections, also those without rows.  Replaced editions are hidden (their
+    names then begin with a dot), so that other readers of the folder find one.
     """
     run_date = run_date or _dt.date.today().isoformat()
     _dt.date.fromisoformat(run_date)
     rows = report_rows(tables, cfg)
-    # One folder is replaced as a whole, even by a report without rows.
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    path = f"{out_dir.rstrip('/')}/run_date={run_date}"
+    folder = f"{out_dir.rstrip('/')}/run_date={run_date}"
+    old = _editions(spark, folder)
+    number = max((int(n.partition("=")[2]) for n in old), default=0) + 1
+    writer = rows.write.partitionBy("report_group")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+        writer = writer.option("header", True)
+    writer.format(fmt).save(f"{folder}/edition={number:06d}")
+    for name in old:
+        fs.rename(spark, f"{folder}/{name}", f"{folder}/.{name}")
     return read_report(spark, out_dir, run_date, rows.schema, fmt)
 
 
-def read_report(spark: SparkSession, out_dir: str, run_date: str, schema, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(schema)
-    path = f"{out_dir.rstrip('/')}/run_date={run_date}"
-    rows = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
-    return rows.select(F.lit(run_date).alias("run_date"), "report_group", *[c for c in rows.columns if c != "report_group"])
+def read_report(spark: SparkSession, out_dir: str, run_date: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """The newest complete edition of a date's report."""
+    folder = f"{out_dir.rstrip('/')}/run_date={run_date}"
+    done = [n for n in _editions(spark, folder) if fs.exists(spark, f"{folder}/{n}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no report for {run_date} in {out_dir}")
+    rows = spark.read.schema(schema).format(fmt).option("header", True).load(f"{folder}/{done[-1]}")
+    return rows.select(F.lit(run_date).alias("run_date"), "report_group", *[c for c in schema.names if c != "report_group"])
 
 
 def refresh_and_report(spark: SparkSession, store: InventoryStore, ledger_lines: DataFrame,

@@ -17,6 +17,9 @@ that does not parse is NULL and lists its name in ``bad_fields``.
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,6 +56,15 @@ def target_of(file_name: str | Column, keywords: dict[str, str] = EXPORT_KEYWORD
     return out
 
 
+def export_day(file_name: str) -> str | None:
+    """The yyyy-MM-dd date in an export's name, if it has one."""
+    found = re.search(r"\d{4}-\d{2}-\d{2}", file_name)
+    try:
+        return _dt.date.fromisoformat(found[0]).isoformat() if found else None
+    except ValueError:
+        return None
+
+
 def csv_options(reader, multiline: bool = False):
     """Reader options for an accounting export: one header row, ``"`` quoting,
     and empty fields read as empty text."""

@@ -26,6 +26,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcast.functions.columns import year_window
 from stockcast.sources.schemas import TABLE_SCHEMAS
 
 LEDGER_TABLES = {"issues": "ic_issues", "receipts": "ic_receipts", "adjustments": "ic_adjustments"}
@@ -94,9 +95,11 @@ class Inventory:
     def on_hand_export(self) -> DataFrame:
         return self.table("on_hand_export")
 
-    def ledger(self, name: str) -> DataFrame:
-        """One of the three stock ledgers by short name (issues, receipts, adjustments)."""
-        return self.table(LEDGER_TABLES[name])
+    def ledger(self, name: str, years: list[int] | None = None) -> DataFrame:
+        """One of the three stock ledgers by short name (issues, receipts,
+        adjustments), or its rows dated in some consecutive calendar years."""
+        rows = self.table(LEDGER_TABLES[name])
+        return rows.where(year_window("txn_date", years[0], len(years))) if years else rows
 
 
 def register_views(inv: Inventory, names: list[str] | None = None) -> None:

@@ -9,9 +9,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.plans.refresh import (export_report, ingest_export_folder, load_ledger_exports,
-                                     replace_snapshot)
-from stockcast.sources.store import APPENDED_SCHEMA, InventoryStore
+from stockcast.plans import refresh
+from stockcast.plans.refresh import (appended_in_batch, export_report, ingest_export_folder, load_ledger_exports, read_report,
+                                     replace_snapshot, report_rows)
+from stockcast.sources.store import InventoryStore
 from stockcast.sources.tables import Inventory
 from tests.tables import LEDGER_EXPORTS_SCHEMA, ON_HAND_EXPORT_SCHEMA, move, stock, write_tables
 
@@ -137,7 +138,7 @@ def test_bad_snapshot_keeps_the_previous_version(spark, make_store):
     assert result.error and store.on_hand.first()["on_hand_qty"] == 5
     result = replace_snapshot(spark, store, spark.createDataFrame(good, ON_HAND_EXPORT_SCHEMA))
     assert result.error is None and store.on_hand.first()["on_hand_qty"] == 2
-    assert [v for v, _ in store.snapshot_versions()] == [1, 20220114001]
+    assert store.snapshot_versions() == [1, 20220114001]
 
 
 def test_report_rerun_replaces_only_its_date(spark, sf001, scratch_dir):
@@ -159,12 +160,22 @@ def test_longer_export_of_the_same_name_appends_its_new_lines(spark, make_store)
     assert store.issues.count() == 4
 
 
-def test_repeated_batch_appends_once(spark, make_store):
+class Broken(Exception):
+    """Stands for a lost machine."""
+
+
+def broken(*_):
+    raise Broken
+
+
+def test_repeated_batch_appends_once(spark, make_store, monkeypatch):
     store = make_store(stored("a"))
     lines = lines_df(spark, export("b", "a"))
-    # What an attempt that was cut off leaves behind: rows without the marker of a finished write.
-    store.append(spark.createDataFrame([], APPENDED_SCHEMA), "x")
-    os.remove(f"{store.path('appended')}/batch=x/_SUCCESS")
+    with monkeypatch.context() as m:
+        m.setattr(store, "publish", broken)
+        with pytest.raises(Broken):
+            load_ledger_exports(spark, store, lines, batch="x")
+    assert store.issues.count() == 1
     for _ in range(2):
         assert [p for p, *_ in appended(load_ledger_exports(spark, store, lines, batch="x"))] == ["P-B"]
     assert store.issues.count() == 2
@@ -186,3 +197,58 @@ def test_report_rerun_drops_sections_without_rows(spark, sf001, scratch_dir):
     assert export_report(spark, inv, out, "2022-01-14").where("report_group = 'ACR'").count() == 0
     inv.__dict__["parts"] = inv.parts.limit(0)
     assert export_report(spark, inv, out, "2022-01-14").count() == 0
+
+
+def test_failed_report_leaves_the_old_one_readable(spark, sf001, scratch_dir, monkeypatch):
+    inv, out = Inventory(spark, sf001), os.path.join(scratch_dir, "report")
+    first = export_report(spark, inv, out, "2022-01-14")
+    rows = first.count()
+    assert {n for n in os.listdir(f"{out}/run_date=2022-01-14/edition=000001") if "=" in n} == {
+        f"report_group={g}" for g in ("all", "RFD", "LSA", "ACR")}
+    with monkeypatch.context() as m:
+        failing = report_rows(inv).withColumn("quantity", F.raise_error(F.lit("lost")).cast("long"))
+        m.setattr(refresh, "report_rows", lambda *_: failing)
+        with pytest.raises(Exception, match="lost"):
+            export_report(spark, inv, out, "2022-01-14")
+    assert read_report(spark, out, "2022-01-14", failing.schema).count() == rows
+    assert export_report(spark, inv, out, "2022-01-14").count() == rows == spark.read.parquet(out).count()
+
+
+def test_loads_do_not_read_the_ledger_again(spark, make_store):
+    store = make_store(stored("a"))
+    load_ledger_exports(spark, store, lines_df(spark, export("b", "a")))
+    store.start = Inventory(spark, "/no/such/folder")
+    anchor = store.anchors().where("ledger = 'issues'").first()
+    assert (anchor["rows"], anchor["entry_no"], anchor["part_id"], anchor["txn_date"].isoformat()) == (2, 11, "P-B", "2021-12-02")
+
+
+def test_compaction_keeps_every_row_and_later_loads_go_on(spark, make_store, monkeypatch):
+    rows = stored("a", "b") + [move("P-A", "2019-05-05", -7, None, entry_no=5), move("P-A", "2019-05-05", -7, None, entry_no=6)]
+    store = make_store(rows)
+    load_ledger_exports(spark, store, lines_df(spark, export("c", "b", "a")))
+    history = sorted(map(tuple, appended_in_batch(store).collect()))
+    before = sorted(map(repr, store.issues.collect()))
+    with monkeypatch.context() as m:
+        m.setattr(store, "publish", broken)
+        with pytest.raises(Broken):
+            store.compact()
+    assert sorted(map(repr, store.issues.collect())) == before
+    reader = store.issues
+    for _ in range(2):
+        store.compact()
+        assert sorted(map(repr, store.issues.collect())) == before == sorted(map(repr, reader.collect()))
+        assert sorted(map(tuple, appended_in_batch(store).collect())) == history
+    of_2019 = store.ledger("issues", [2019]).select("part_id", F.input_file_name().alias("file"))
+    assert of_2019.count() == 2 and of_2019.where("file LIKE '%txn_year=2019%'").count() == 2
+    assert "txn_year" in of_2019._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("]")[0]
+    result = load_ledger_exports(spark, store, lines_df(spark, export("e", "d", "c", "b", "a")))
+    assert appended(result) == [("P-D", 1, 22), ("P-E", 2, 23)] and store.issues.count() == 7
+    assert result.appended.agg(F.max("history_order")).first()[0] == 3
+
+
+def test_quarantined_lines_are_kept_once(spark, make_store):
+    store = make_store(stored("a", "b"))
+    lines = lines_df(spark, [line(1, "e", qty="3.7"), line(2, "b"), line(3, "a")])
+    for _ in range(2):
+        load_ledger_exports(spark, store, lines)
+    assert [(r["file_name"], r["line_no"]) for r in spark.read.parquet(store.path("quarantine")).collect()] == [(FILE, 1)]
