@@ -30,18 +30,31 @@ def invoice_holders(invoices: DataFrame) -> DataFrame:
             .groupBy("invoice_no").agg(F.count(F.lit(1)).alias("holders")))
 
 
-def issue_invoice_match(issues: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One row per pairing of an issue with an invoice row holding the number
-    its comment cites; unmatched issues appear once with NULL customer.
+#: Tasks that share the issues without a number.
+SHARES = 64
+
+
+def join_by_number(issues: DataFrame, per_number: DataFrame) -> DataFrame:
+    """``issues`` left-joined to ``per_number`` by ``invoice_no``.
 
-    The comment-less and number-less issues share a handful of join keys (0
-    and NULL); adaptive execution splits such oversized partitions of the
-    issue side across tasks.
+    All comments without a number cite number 0, and unreadable ones NULL, so
+    these two would each bring a large share of a ledger together.  Their issues
+    are dealt over ``SHARES`` keys of their own, below zero, where no other number
+    lies, and what is held under number 0 is copied to its keys.
     """
+    number, share = F.col("invoice_no"), F.pmod(F.xxhash64(*issues.columns), F.lit(SHARES))
+    keyed = issues.withColumn("_key", F.when(number > 0, number).when(number == 0, -1 - share).otherwise(-1 - SHARES - share))
+    keys = F.when(number == 0, F.sequence(F.lit(-1).cast("bigint"), F.lit(-SHARES).cast("bigint"))).otherwise(F.array(number))
+    held = per_number.where(number >= 0).withColumn("_key", F.explode(keys)).drop("invoice_no")
+    return keyed.join(held, "_key", "left").drop("_key")
+
+
+def issue_invoice_match(issues: DataFrame, invoices: DataFrame) -> DataFrame:
+    """One row per pairing of an issue with an invoice row holding the number
+    its comment cites; unmatched issues appear once with NULL customer."""
     inv = invoices.select("invoice_no", "customer_id", "customer_name")
-    return (with_invoice_number(issues)
-            .select("entry_no", "part_id", "txn_date", "original_qty", "invoice_no")
-            .join(inv, "invoice_no", "left")
+    cited = with_invoice_number(issues).select("entry_no", "part_id", "txn_date", "original_qty", "invoice_no")
+    return (join_by_number(cited, inv)
             .select("entry_no", "part_id", "txn_date", "original_qty", "invoice_no",
                     "customer_id", "customer_name"))
 
@@ -49,8 +62,8 @@ def issue_invoice_match(issues: DataFrame, invoices: DataFrame) -> DataFrame:
 def weighted_issues(issues: DataFrame, invoices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Issues with ``weight`` = number of invoice rows they pair with (1 when
     none), keeping the columns ``keep`` as well."""
-    return (with_invoice_number(issues).select("part_id", "original_qty", "invoice_no", *keep)
-            .join(invoice_holders(invoices), "invoice_no", "left")
+    cited = with_invoice_number(issues).select("part_id", "original_qty", "invoice_no", *keep)
+    return (join_by_number(cited, invoice_holders(invoices))
             .withColumn("weight", F.coalesce(F.col("holders"), F.lit(1)).cast("bigint")))
 
 

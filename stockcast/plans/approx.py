@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stockcast.operators.service import with_invoice_number
+from stockcast.operators.service import join_by_number, with_invoice_number
 from stockcast.sources.tables import Inventory
 
 
@@ -28,7 +28,7 @@ def approx_customers_per_part(spark: SparkSession, root: str, rsd: float = 0.01)
     pairs = (inv.invoices.where(F.col("invoice_no").isNotNull() & F.col("customer_id").isNotNull())
              .select("invoice_no", "customer_id").distinct())
     cited = with_invoice_number(inv.issues.select("part_id", "comment")).select("part_id", "invoice_no")
-    return (cited.join(pairs, "invoice_no", "left").groupBy("part_id")
+    return (join_by_number(cited, pairs).groupBy("part_id")
             .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(12))), F.lit(0)).cast("bigint").alias("customers")))
 
 

@@ -123,25 +123,22 @@ def duplicate_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     """Records stored more than once in a ledger, and issue records copied
     into the adjustment ledger.
 
-    Grouping is on all twelve record columns, so one busy part does not
-    concentrate in one task; only groups of repeated records are kept.
+    Records are counted first, grouped on all twelve record columns, so one busy
+    part does not concentrate in one task.  Entry numbers are fetched only for the
+    few that are repeated.
     """
-    inv = Inventory(spark, root)
-    keys = RECORD_COLUMNS
-    per_ledger = (_tagged_ledgers(inv, keys + ["entry_no"])
-                  .groupBy("ledger", *keys)
-                  .agg(F.count(F.lit(1)).alias("copies"), F.collect_list("entry_no").alias("entry_nos")))
-    repeated = per_ledger.where(F.col("copies") >= 2)
-    issues = per_ledger.where(F.col("ledger") == "issues").drop("ledger")
-    adjustments = per_ledger.where(F.col("ledger") == "adjustments").drop("ledger") \
-        .withColumnsRenamed({"copies": "adj_copies", "entry_nos": "adj_entry_nos"})
-    both = (issues.join(adjustments, [issues[k].eqNullSafe(adjustments[k]) for k in keys], "inner")
-            .select(F.lit("issues+adjustments").alias("ledger"), *[issues[k] for k in keys],
-                    (F.col("copies") + F.col("adj_copies")).alias("copies"),
-                    F.concat("entry_nos", "adj_entry_nos").alias("entry_nos")))
-    return (repeated.unionByName(both)
-            .select("ledger", "part_id", "txn_date", "original_qty", "comment", "copies",
-                    F.array_sort("entry_nos").alias("entry_nos")))
+    inv, keys = Inventory(spark, root), RECORD_COLUMNS
+    rows = _tagged_ledgers(inv, keys + ["entry_no"])
+    held = {name: F.count_if(F.col("ledger") == name) for name in LEDGERS}
+    repeated = (rows.groupBy(*keys).agg(*[n.alias(f"n_{name}") for name, n in held.items()])
+                .where("greatest(n_issues, n_receipts, n_adjustments) > 1 OR n_issues > 0 AND n_adjustments > 0").select(*keys))
+    again = rows.join(repeated, [rows[k].eqNullSafe(repeated[k]) for k in keys], "left_semi")
+    entries = again.groupBy(*keys).agg(*[F.array_sort(F.collect_list(F.when(F.col("ledger") == name, F.col("entry_no")))).alias(name) for name in LEDGERS])
+    both = F.when((F.size("issues") > 0) & (F.size("adjustments") > 0), F.array_sort(F.concat("issues", "adjustments")))
+    groups = F.array(*[F.struct(F.lit(name).alias("ledger"), F.col(name).alias("entry_nos")) for name in LEDGERS],
+                     F.struct(F.lit("issues+adjustments").alias("ledger"), both.alias("entry_nos")))
+    return (entries.select("part_id", "txn_date", "original_qty", "comment", F.explode(F.filter(groups, lambda g: F.size(g["entry_nos"]) > 1)).alias("g"))
+            .select("g.ledger", "part_id", "txn_date", "original_qty", "comment", F.size("g.entry_nos").cast("bigint").alias("copies"), "g.entry_nos"))
 
 
 def _normal_id(col: str) -> F.Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators.service import (INVOICE_NUMBER_SQL, invoice_holders, issue_invoice_match as match_issues,
-                                         with_invoice_number)
+                                         join_by_number, with_invoice_number)
 from stockcast.sources.tables import Inventory
 
 
@@ -35,7 +35,7 @@ def invoice_parse_summary(spark: SparkSession, root: str) -> DataFrame:
                .when(F.col("invoice_no") == 0, F.lit("zero"))
                .when(F.col("found"), F.lit("found"))
                .otherwise(F.lit("unknown")))
-    return (parsed.join(known, "invoice_no", "left").select(outcome.alias("outcome"), "original_qty")
+    return (join_by_number(parsed, known).select(outcome.alias("outcome"), "original_qty")
             .groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"), F.sum("original_qty").alias("qty")))
 
 
@@ -71,8 +71,10 @@ def customer_issue_summary(spark: SparkSession, root: str) -> DataFrame:
     how many distinct parts and invoice numbers that involves."""
     inv = Inventory(spark, root)
     matched = match_issues(inv.issues, inv.invoices).where(F.col("customer_id").isNotNull())
-    return matched.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("original_qty").alias("qty"),
+    # Two distinct counts copy their input, so it is summed up before.
+    summed = matched.groupBy("customer_id", "part_id", "invoice_no").agg(F.count(F.lit(1)).alias("lines"), F.sum("original_qty").alias("qty"))
+    return summed.groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"), F.sum("qty").alias("qty"),
         F.count_distinct("part_id").alias("parts"), F.count_distinct("invoice_no").alias("invoices"))
 
 

@@ -3,9 +3,10 @@
 Each job is a stateful streaming aggregation in update mode: the state store
 (under the query's checkpoint) holds the running totals per key, so a
 restart resumes them.  Every micro-batch writes the keys it changed, with
-their new totals, into its own ``batch_id=N`` folder of a change log; a
-retried batch rewrites the same folder.  The current totals are the newest
-row per key, read back by ``current_totals``.
+their new totals, into its own ``changes/batch_id=N`` folder; a retried batch
+rewrites the same folder.  Every ``FOLD_AFTER`` batches the newest row per key is
+written to a ``totals/before=N`` folder, and readers go on from there: reading the
+totals costs a row per key and a few batches, however long the stream has run.
 
 No watermark is used: the totals never close, because a late posting for an
 earlier year must still update that year.  The state therefore grows with
@@ -21,9 +22,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.columns import eligible_part, year_window
 from stockcast.operators.demand import yearly_columns
-from stockcast.operators.service import finish_service_stats, invoice_holders, service_moments
-from stockcast.functions.columns import invoice_number
-from stockcast.sources.files import make_dirs
+from stockcast.operators.service import finish_service_stats, service_moments, weighted_issues
+from stockcast.sources.files import exists, list_names, make_dirs
 from stockcast.sources.schemas import INVOICES_SCHEMA, LEDGER_SCHEMA, RECORD_COLUMNS
 
 
@@ -33,17 +33,40 @@ def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
             .parquet(folder))
 
 
-def changelog_writer(out_dir: str):
+#: Batches whose changes are folded into the totals at once.
+FOLD_AFTER = 20
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest batch for every key."""
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _changes(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The last complete totals and the changes after them."""
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    folded = [n for n in list_names(spark, f"{out_dir}/totals", dirs=True) if exists(spark, f"{out_dir}/totals/{n}/_SUCCESS")]
+    last = max(folded, key=lambda n: int(n.partition("=")[2]), default=None)
+    first_left = int(last.partition("=")[2]) if last else 0
+    changes = spark.read.schema(schema).parquet(f"{out_dir}/changes").where(F.col("batch_id") >= first_left)
+    return changes.unionByName(spark.read.schema(schema).parquet(f"{out_dir}/totals/{last}")) if last else changes
+
+
+def changelog_writer(out_dir: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FOLD_AFTER == 0:
+            _newest(_changes(batch.sparkSession, out_dir, batch.schema), keys).write.mode("overwrite").parquet(f"{out_dir}/totals/before={batch_id}")
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out_dir))
+         .partitionBy("batch_id").parquet(f"{out_dir}/changes"))
     return write
 
 
-def start_changelog(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    make_dirs(agg.sparkSession, out_dir)  # so that totals can be read before the first row arrives
-    writer = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+def start_changelog(agg: DataFrame, keys: list[str], out_dir: str, checkpoint: str, available_now: bool = True):
+    make_dirs(agg.sparkSession, f"{out_dir}/changes")  # so that totals can be read before the first row arrives
+    writer = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir, keys))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -56,10 +79,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def current_totals(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType) -> DataFrame:
     """The newest value of every key in a change log of totals with the given
     schema; no rows if nothing has arrived."""
-    log = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(out_dir)
-    values = [c for c in schema.names if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _newest(_changes(spark, out_dir, schema), keys).select(*schema.names)
 
 
 def annual_issue_totals(issues: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -71,7 +91,7 @@ def annual_issue_totals(issues: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG)
 
 def start_annual_demand(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         cfg: ForecastConfig = DEFAULT_CONFIG, available_now: bool = True):
-    return start_changelog(annual_issue_totals(ledger_stream(spark, source), cfg), out_dir, checkpoint,
+    return start_changelog(annual_issue_totals(ledger_stream(spark, source), cfg), ["part_id", "year"], out_dir, checkpoint,
                            available_now)
 
 
@@ -82,16 +102,12 @@ def current_annual_demand(spark: SparkSession, out_dir: str, cfg: ForecastConfig
 def streaming_service_moments(issues: DataFrame, invoices: DataFrame) -> DataFrame:
     """Weighted service moments per part from streaming issues joined to the
     static invoice multiplicities (a stream-static left join)."""
-    weighted = (issues.withColumn("invoice_no", invoice_number("comment"))
-                .select("part_id", "original_qty", "invoice_no")
-                .join(invoice_holders(invoices), "invoice_no", "left")
-                .withColumn("weight", F.coalesce(F.col("holders"), F.lit(1)).cast("bigint")))
-    return service_moments(weighted)
+    return service_moments(weighted_issues(issues, invoices))
 
 
 def start_service_stats(spark: SparkSession, source: str, invoices: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True):
-    return start_changelog(streaming_service_moments(ledger_stream(spark, source), invoices),
+    return start_changelog(streaming_service_moments(ledger_stream(spark, source), invoices), ["part_id"],
                            out_dir, checkpoint, available_now)
 
 
@@ -115,7 +131,7 @@ def start_stock_forecast(spark: SparkSession, issues_source: str, adjustments_so
                          checkpoint: str, cfg: ForecastConfig = DEFAULT_CONFIG, available_now: bool = True):
     agg = distinct_yearly_demand(ledger_stream(spark, issues_source), ledger_stream(spark, adjustments_source),
                                  cfg)
-    return start_changelog(agg, out_dir, checkpoint, available_now)
+    return start_changelog(agg, ["part_id"], out_dir, checkpoint, available_now)
 
 
 def current_yearly_demand(spark: SparkSession, out_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,9 +6,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockcast.operators.service import issue_invoice_match
 from stockcast.plans import forecast, reports
+from stockcast.sources.schemas import INVOICES_SCHEMA, LEDGER_SCHEMA
 from tests.compare import rows_of_spark
+from tests.tables import move
 
 
 def _plan(df) -> str:
@@ -48,3 +52,24 @@ def test_results_ignore_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_issues_without_a_number_are_spread_over_tasks(spark):
+    """Without help from adaptive execution, neither NULL nor 0 gathers in one task."""
+    issues = [move(f"P-{i}", "2021-01-01", 1, c, entry_no=i) for i in range(400) for c in (None, "Shop use", "Invoice # 7")]
+    invoices = [("A", "a", 0, None, 1.0), ("B", "b", 0, None, 1.0), ("C", "c", 7, None, 1.0), ("D", "d", None, None, 1.0)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        matched = issue_invoice_match(spark.createDataFrame(issues, LEDGER_SCHEMA), spark.createDataFrame(invoices, INVOICES_SCHEMA))
+        rows = matched.select("invoice_no", "customer_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for number, customers in ((None, {None}), (0, {"A", "B"})):
+        mine = [r for r in rows if r["invoice_no"] == number]
+        assert {r["customer_id"] for r in mine} == customers and len(mine) == 400 * len(customers)
+        assert len({r["task"] for r in mine}) == 8
+    assert [r["customer_id"] for r in rows if r["invoice_no"] == 7] == ["C"] * 400
