@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stockcast.llm.stored import stored
 
 WINDOW_WORDS = 10
-#: Windows broadcast at once (some 300 bytes each).
+#: Windows broadcast at once (some 300 bytes each, without the items that hold them).
 BLOCK_WINDOWS = 200_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,23 +51,23 @@ def item_windows(items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
 def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each window with its rarest word by the count over all documents:
     ``token`` (the word's hash) and ``lead`` (words before it in the window)."""
-    vocabulary = windows.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("token")).distinct()
-    counts = (docs.select(F.explode(words_of(F.col("text"))).alias("word")).select(F.xxhash64("word").alias("token"))
-              .join(F.broadcast(vocabulary), "token").groupBy("token").count())
-    placed = windows.select("words", "items", F.posexplode("words").alias("lead", "word")).withColumn("token", F.xxhash64("word"))
-    ranked = placed.join(counts, "token", "left").groupBy("words").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "lead")).alias("rarest"), F.first("items").alias("items"))
-    return ranked.select("words", "items", "rarest.token", "rarest.lead")
+    # Counting comes first, so a frequent word is one row when it is joined.
+    counts = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("token")).count()
+    placed = windows.select("words", F.posexplode("words").alias("lead", "word")).withColumn("token", F.xxhash64("word"))
+    known = placed.select("token").distinct().join(counts, "token", "left")
+    ranked = placed.join(known, "token").groupBy("words").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "lead")).alias("rarest"))
+    return ranked.select("words", F.xxhash64("words").alias("window"), "rarest.token", "rarest.lead")
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Where windows occur: ``doc_id``, ``text_hash``, ``start``, ``end``, ``items``."""
+    """Where windows occur: ``doc_id``, ``text_hash``, ``start``, ``end``, ``window``."""
     places = docs.select("doc_id", "text_hash", F.col("doc_words"), F.posexplode("doc_words").alias("at", "word"))
     start = F.col("at") - F.col("lead")
     fits = (start >= 0) & (start + F.size("words") <= F.size("doc_words"))
     return (places.withColumn("token", F.xxhash64("word")).join(F.broadcast(windows), "token")
             .where(fits & F.when(fits, F.slice("doc_words", start + 1, F.size("words")) == F.col("words")))
-            .select("doc_id", "text_hash", start.alias("start"), (start + F.size("words")).alias("end"), "items"))
+            .select("doc_id", "text_hash", start.alias("start"), (start + F.size("words")).alias("end"), "window"))
 
 
 def _covered(spans: Column) -> Column:
@@ -89,7 +89,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW_W
     an id count as hits but are not listed.  Other columns are not read.
     """
     docs = docs.select("doc_id", "text")
-    windows = stored(rarest_words(docs, stored(item_windows(items, length), "windows")), "rare-words")
+    of_items = stored(item_windows(items, length), "windows")
+    windows = stored(rarest_words(docs, of_items), "rare-words")
     blocks = math.ceil(windows.count() / BLOCK_WINDOWS)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("doc_words"))
     every = keyed.select("doc_id", "text_hash", F.size("doc_words").cast("long").alias("n_words"))
@@ -99,8 +100,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW_W
     found = reduce(DataFrame.unionByName, [
         _occurrences(keyed, windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b)) for b in range(blocks)])
     hits = found.groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), _covered(F.col("spans")).alias("n_hit"), "items")
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"), F.collect_set("window").alias("windows"))
+    # Item ids can be many for one window; they join only the documents that hold it.
+    hits = hits.select(F.struct("doc_id", "text_hash").alias("hit"), _covered(F.col("spans")).alias("n_hit"), F.explode("windows").alias("window"))
+    hits = (hits.join(of_items.select(F.xxhash64("words").alias("window"), "items"), "window").groupBy("hit").agg(
+        F.first("n_hit").alias("n_hit"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        .select(F.col("hit.doc_id").alias("hit_id"), F.col("hit.text_hash").alias("hit_hash"), "n_hit", "items"))
     return (every.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left")
             .select("doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items")))
 

@@ -64,41 +64,53 @@ def count_contexts(labelled: DataFrame) -> DataFrame:
 
 
 class CodeLengths:
-    """Bits per byte in every language, for all contexts of two bytes.
+    """Bits per byte in every language, for contexts of two bytes.
 
-    Bytes that no language has seen behave alike in every position, so they
-    share one code, which keeps the table small.
+    Contexts that no language has seen take no room.  ``place`` gives each seen
+    triple its row in ``bits``; any other pays its context's escape (``escape``)
+    and the bits of its last two bytes (``pair_bits``).
     """
 
     def __init__(self, lang: np.ndarray, triple: np.ndarray, n: np.ndarray):
         self.languages = sorted(set(lang.tolist()))
-        used = sorted({b for shift in (0, 8, 16) for b in np.unique((triple >> shift) & 255).tolist()} | {32})
-        self.code = np.full(256, len(used), np.uint32)
-        self.code[used] = np.arange(len(used))
-        size = len(used) + 1
-        self.size = np.uint32(size)
-        self.bits = np.zeros((size ** 3 + 1, len(self.languages)), np.float32)  # the last row is for bytes that don't count
+        seen, row = np.unique(triple, return_inverse=True)
+        self.place = np.zeros(1 << 24, np.int32)
+        self.place[seen] = np.arange(1, len(seen) + 1)
+        shape = len(self.languages)
+        self.bits = np.zeros((len(seen) + 2, shape), np.float32)  # the last row is for bytes that don't count
+        self.pair_bits, self.escape = np.zeros((1 << 16, shape), np.float32), np.zeros((1 << 16, shape), np.float32)
         for k, name in enumerate(self.languages):
             mine = lang == name
-            t, times = triple[mine], n[mine]
-            at = (self.code[(t >> 16) & 255] * size + self.code[(t >> 8) & 255]) * size + self.code[t & 255]
-            counts = np.zeros(size ** 3)
-            np.add.at(counts, at, times)
-            counts = counts.reshape(size, size, size)
-            p = np.full(size, 1 / 256)
-            for level in (counts.sum((0, 1)), counts.sum(0), counts):
-                total, kinds = level.sum(-1, keepdims=True), (level > 0).sum(-1, keepdims=True)
-                heard = np.maximum(total + kinds, 1)
-                p = np.where(total == 0, p, np.where(level > 0, level / heard, kinds / heard * p))
-            self.bits[:-1, k] = -np.log2(p).reshape(-1)
+            counts = np.bincount(row[mine], n[mine], len(seen))
+            pairs = np.bincount(seen & 0xFFFF, counts, 1 << 16).reshape(256, 256)
+            single = _mixed(pairs.sum(0)[None], np.full(256, 1 / 256))
+            pair = _mixed(pairs, single)
+            context, pair = seen >> 8, pair.ravel()
+            total, kinds = np.bincount(context, counts, 1 << 16), np.bincount(context, counts > 0, 1 << 16)
+            escape = np.where(total == 0, 1, kinds / np.maximum(total + kinds, 1))
+            share = np.where(counts > 0, counts / np.maximum(total + kinds, 1)[context], escape[context] * pair[seen & 0xFFFF])
+            self.bits[1:-1, k], self.pair_bits[:, k], self.escape[:, k] = -np.log2(share), -np.log2(pair), -np.log2(escape)
 
     def totals(self, texts: list[bytes]) -> np.ndarray:
         """Bits of every text (rows) in every language (columns)."""
         triples, starts = _triples(texts)
-        at = (self.code[triples >> np.uint32(16)] * self.size + self.code[(triples >> np.uint32(8)) & np.uint32(255)]) * self.size
-        at += self.code[triples & np.uint32(255)]
+        at = self.place[triples]
         at[starts[:-1]] = at[starts[:-1] + 1] = len(self.bits) - 1
-        return np.column_stack([np.add.reduceat(self.bits[:, k][at].astype(np.float64), starts[:-1]) for k in range(len(self.languages))])
+        new = np.flatnonzero(at == 0)
+        context, pair, out = triples[new] >> np.uint32(8), triples[new] & np.uint32(0xFFFF), []
+        for k in range(len(self.languages)):
+            bits = self.bits[:, k][at].astype(np.float64)
+            bits[new] = self.escape[context, k] + self.pair_bits[pair, k]
+            out.append(np.add.reduceat(bits, starts[:-1]))
+        return np.column_stack(out)
+
+
+def _mixed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of every byte after every context (rows), with the share of
+    escapes given to the shorter context."""
+    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
+    heard = np.maximum(total + kinds, 1)
+    return np.where(total == 0, shorter, np.where(counts > 0, counts / heard, kinds / heard * shorter))
 
 
 _models: dict[int, CodeLengths] = {}

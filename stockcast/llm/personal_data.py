@@ -28,6 +28,7 @@ from stockcast.llm.batches import text_slices
 KINDS = ("email", "ip", "card", "phone")
 #: Documents looked at to learn the weights, and stretches of text learned from, at most.
 TRAINING_DOCUMENTS, TRAINING_STRETCHES = 4000, 1500
+TRAINING_CHARACTERS = 100
 #: Longest span in tokens.
 SPAN_TOKENS = 15
 
@@ -265,13 +266,14 @@ def _chances(n: int, spans: list, scores: np.ndarray) -> np.ndarray:
 
 
 def learn_field(docs: DataFrame) -> SpanField:
-    """A field learned from at most ``TRAINING_STRETCHES`` stretches of at most
-    ``TRAINING_DOCUMENTS`` documents, chosen by hash, and from made-up ones."""
+    """A field learned from at most ``TRAINING_STRETCHES`` stretches (none longer
+    than ``TRAINING_CHARACTERS``) of at most ``TRAINING_DOCUMENTS`` documents,
+    chosen by hash, and from made-up ones."""
     chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).distinct()
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            found = {m[0] for t in texts if _TELLING.search(t) for m in _STRETCH.finditer(t.decode("utf-8", "replace")) if len(m[0]) <= 100}
+            found = {m[0] for t in texts if _TELLING.search(t) for m in _STRETCH.finditer(t.decode("utf-8", "replace")) if len(m[0]) <= TRAINING_CHARACTERS}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["stretch"])
 
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(stretches, "stretch string")
@@ -285,10 +287,14 @@ def spans_of(text: bytes, field: SpanField) -> list[Span]:
         return []
     string = text.decode("utf-8", "replace")
     spans = known_forms(string)
-    taken = sorted((s, e) for _, s, e in spans)
+    # Stretches and found spans are walked together, each once.
+    waiting, reached = sorted(((s, e) for _, s, e in spans), reverse=True), []
     for stretch in _STRETCH.finditer(string):
         lo, hi = stretch.span()
-        near = [(s - lo, e - lo) for s, e in taken if s < hi and lo < e]
+        while waiting and waiting[-1][0] < hi:
+            reached.append(waiting.pop())
+        reached = [(s, e) for s, e in reached if lo < e]
+        near = [(s - lo, e - lo) for s, e in reached]
         left, done = "", 0
         for start, end in near:
             left, done = left + stretch[0][done:max(start, done)], max(done, end)

@@ -12,7 +12,8 @@ characters suggest:
 Each gives the odds of an even draw against ordinary writing.  Writing reaches
 joint odds of x to 1 with a chance of at most 1 / x; the strings of a text are
 accepted by a false-discovery rule on these chances that trusts longer strings
-more, as they carry more evidence.
+more, as they carry more evidence.  Identifiers, embedded files and paths are
+random or dense without being secret and are left alone.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
+#: Random or dense, but no secret: universally unique identifiers, and PNG, JPEG, GIF, PDF, ZIP and gzip files in base64.
+IDENTIFIER = re.compile(rb"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+FILE_STARTS = (b"iVBORw0KGgo", b"/9j/", b"R0lGODlh", b"R0lGODdh", b"JVBERi0", b"UEsDB", b"H4sI")
+#: A path has a plain name among its steps.
+PLAIN_STEP = re.compile(rb"(^|/)[a-z]{3,}(/|$)")
 
 #: Upper case, lower case and digits of each encoding, narrowest first.  Signs between them say nothing.
 ENCODINGS = {
@@ -120,6 +126,16 @@ def discoveries(tokens: list[bytes], rate: float = FALSE_DISCOVERIES) -> list[in
     return sorted(i for _, i in chance[:last])
 
 
+def candidates(piece: bytes) -> Iterator[tuple[int, bytes]]:
+    """Position and characters of what may be a random string; a path is looked
+    at step by step."""
+    for m in CANDIDATE.finditer(piece):
+        if IDENTIFIER.fullmatch(m[0]) or m[0].startswith(FILE_STARTS) or piece.endswith(b"base64,", 0, m.start()):
+            continue
+        steps = re.compile(rb"[^/]{20,}").finditer(m[0]) if PLAIN_STEP.search(m[0]) else [re.match(rb".*", m[0])]
+        yield from ((m.start() + step.start(), step[0]) for step in steps)
+
+
 def _text_spans(text: bytes, pieces: list[tuple[int, bytes]], point) -> list[tuple[int, int, int]]:
     """(start, kind, end) of one text; ``point`` turns a byte position into a code point position."""
     spans = []
@@ -130,7 +146,7 @@ def _text_spans(text: bytes, pieces: list[tuple[int, bytes]], point) -> list[tup
     for at, piece in pieces:
         spans += [(point(at + m.start()), 1, point(at + m.end())) for m in ACCESS.finditer(piece) if len(m[0]) >= 16]
         spans += [(point(at + m.start()), 2, point(at + m.end())) for m in HEX.finditer(piece)]
-        tokens += [(at + m.start(), m[0]) for m in CANDIDATE.finditer(piece)]
+        tokens += [(at + start, token) for start, token in candidates(piece)]
     for i in discoveries([t for _, t in tokens]):
         lo, hi = point(tokens[i][0]), point(tokens[i][0] + len(tokens[i][1]))
         if not any(start < hi and lo < end for start, _, end in spans):
