@@ -378,12 +378,12 @@ SELECT ledger, line_no, row_number() OVER (PARTITION BY ledger ORDER BY line_no
        unit_price, cumulative_cost, comment
 FROM above WHERE ledger IN (SELECT ledger FROM ok)"""
 
-_NEWEST_SNAPSHOT_SQL = f"""
+NEWEST_SNAPSHOT_CTES_SQL = f"""
 snap_parsed AS ({SNAPSHOT_EXPORT_PARSE_SQL}),
 snap_newest AS (SELECT file_name FROM ({LATEST_EXPORT_FILE_SQL}) f WHERE target = 'on_hand'),
 snap_new AS (SELECT p.* FROM snap_parsed p JOIN snap_newest n ON n.file_name = p.file_name)"""
 
-SNAPSHOT_CHANGE_SET_SQL = f"""WITH {_NEWEST_SNAPSHOT_SQL},
+SNAPSHOT_CHANGE_SET_SQL = f"""WITH {NEWEST_SNAPSHOT_CTES_SQL},
 fresh AS (SELECT * FROM snap_new WHERE valid)
 SELECT coalesce(o.part_id, f.part_id) AS part_id,
        CASE WHEN f.part_id IS NULL THEN 'removed' WHEN o.part_id IS NULL THEN 'added' ELSE 'changed' END AS change,
@@ -393,7 +393,7 @@ FROM ic_on_hand o FULL JOIN fresh f ON o.part_id = f.part_id
 WHERE o.part_id IS NULL OR f.part_id IS NULL
    OR {" OR ".join(f"o.{c} IS DISTINCT FROM f.{c}" for c in SNAPSHOT_COLUMNS[1:])}"""
 
-SNAPSHOT_REPLACE_SQL = f"""WITH {_NEWEST_SNAPSHOT_SQL},
+SNAPSHOT_REPLACE_SQL = f"""WITH {NEWEST_SNAPSHOT_CTES_SQL},
 bad AS (SELECT count(*) AS n FROM snap_new WHERE NOT valid)
 SELECT {", ".join(SNAPSHOT_COLUMNS)} FROM snap_new WHERE (SELECT n FROM bad) = 0
 UNION ALL
