@@ -16,7 +16,7 @@ from stockcast.operators.service import join_by_number, with_invoice_number
 from stockcast.sources.tables import Inventory
 
 
-def approx_customers_per_part(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_customers_per_part(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct customers served per part, counting the
     customers of every invoice row holding the number an issue cites.
 
