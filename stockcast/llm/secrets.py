@@ -7,7 +7,7 @@ characters suggest:
 
 * chi-squared (as a likelihood ratio): how often it uses each character,
 * runs: how often it changes between upper case, lower case and digits,
-* serial correlation: whether neighbours follow each other as in words.
+* serial correlation: whether vowels and consonants follow each other as in words.
 
 Each gives the odds of an even draw against ordinary writing.  Writing reaches
 joint odds of x to 1 with a chance of at most 1 / x; the strings of a text are
@@ -51,17 +51,16 @@ ENCODINGS = {
     "base36": ("", ascii_lowercase, "0123456789"), "upper-case base36": (ascii_uppercase, "", "0123456789"),
     "letters": (ascii_uppercase, ascii_lowercase, ""), "base64": (ascii_uppercase, ascii_lowercase, "0123456789"),
 }
-#: Ordinary writing: -4 ln of the chance of each letter, a to z, as a digit of base 36; the same after each letter, and last at a word's start.
-LETTERS = "aied8iffaoicfabfnabadhjlgm"
-PAIRS = """
-    ifcdgieicng9c8ieo8b9fgilek 8gij7nlkajn9ki9mo9dgalnoho 9mfk8ml8bpccli7lncgadnnoio 9lje5lhk7nnfigaloccicikofo
-    bjdadhgkgolbd9hgk78cjfifhm 9mik8akm7pnbli8lpahcbnmoip 9lkj6me9apndjcalp9dgcnnogo 7lkj6nlk8pnhjg7lodhbdnlogo
-    dhadbgdliojbe6agndaakenlmj 6nlk7mmldnmkmh6kmigj7noomp alkj4jkh6okelcdjpg9hfnkofo 8kjd7ikl8oj8ii9jpidedjmobo
-    7djk6lll8pnidh9apieidnnoho bmb99h7kbmhikecloia8ghmnhn ggeeghgkfnhbb7cdp8dcafdlin 8mkj7nldbpnaki8bp7eddnnoip
-    hlllhnmmipngliiloiii1noomp 9kge6kgk9pggfe9joebbehloeo cldi8klb9phghgbdmia6cmioho 9lhk7ll97pnfjhalpacddmioen
-    dedebidldokac8idp89aklnlkm 9nlk3nll6pnjliblpiiijnoojp 6kji7lla8pkglb8lpdchjnjljo ak9lajmf8pnjiif6nii7gkmhhp
-    bgef8jkkbolccc8coe8dhmgojm 7mlk4mli8pmfkiampijidngodb acaccdedcihdceeblc9bggenjm
-""".split()
+#: Per cent of each letter in English writing: anywhere (the usual figures), and after a vowel and after a consonant (as
+#: counted in software manuals).  None is below 0.2, since names and other languages have more of the rare ones.
+LETTERS = {
+    "anywhere": {"a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.2, "k": 0.8, "l": 4.0, "m": 2.4,
+                 "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.2, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 1.0, "w": 2.4, "x": 0.2, "y": 2.0, "z": 0.2},
+    "vowel": {"a": 2.0, "b": 2.5, "c": 5.7, "d": 6.0, "e": 2.4, "f": 1.8, "g": 1.9, "h": 0.2, "i": 1.4, "j": 0.2, "k": 0.5, "l": 5.9, "m": 5.1,
+              "n": 17.7, "o": 3.0, "p": 2.5, "q": 0.3, "r": 13.8, "s": 8.4, "t": 11.2, "u": 2.8, "v": 1.6, "w": 0.8, "x": 1.7, "y": 0.8, "z": 0.2},
+    "consonant": {"a": 10.3, "b": 0.3, "c": 1.7, "d": 2.2, "e": 25.2, "f": 0.5, "g": 2.0, "h": 7.4, "i": 11.3, "j": 0.3, "k": 0.6, "l": 3.8, "m": 0.8,
+                  "n": 1.0, "o": 9.4, "p": 1.8, "q": 0.2, "r": 3.5, "s": 4.3, "t": 6.8, "u": 4.1, "v": 0.3, "w": 0.3, "x": 0.2, "y": 2.2, "z": 0.2},
+}
 #: Chance of upper case, lower case and a digit after each of them, and last at a word's start.
 CHANGES = ((0.5, 0.45, 0.05), (0.04, 0.93, 0.03), (0.1, 0.2, 0.7), (0.3, 0.6, 0.1))
 #: Largest share of equal pairs among the steps from character to character; counting up and repeating have more.
@@ -73,8 +72,9 @@ for _case, _characters in enumerate(ENCODINGS["base64"]):
     _CASE[list(_characters.encode())] = _case
     if _case < 2:
         _LETTER[list(_characters.encode())] = range(26)
-_LETTER_LOG = np.array([int(c, 36) for c in LETTERS]) / -4
-_PAIR_LOG = np.array([[int(c, 36) for c in row] for row in PAIRS]) / -4
+_LETTER_LOG = {after: np.log(np.array(list(chances.values())) / sum(chances.values())) for after, chances in LETTERS.items()}
+#: By the letter before, 26 for none: log chances of the next one.
+_NEXT_LOG = np.array([_LETTER_LOG["vowel" if c in "aeiou" else "consonant"] for c in ascii_lowercase] + [_LETTER_LOG["anywhere"]])
 _CHANGE_LOG = np.log(CHANGES)
 
 
@@ -92,13 +92,14 @@ def log_odds(token: bytes) -> tuple[float, float, float]:
     case, letter = _CASE[data], _LETTER[data]
     before = np.concatenate([[3], case[:-1]])
     case, before, follows = case[case < 3], before[case < 3], np.concatenate([[26], letter[:-1]])[letter < 26]
-    letter, of_letters = letter[letter < 26], case[case < 2]
-    even = float(np.sum(-np.log(sizes[of_letters]) - _LETTER_LOG[letter]))
+    letter = letter[letter < 26]
+    usual = _NEXT_LOG[26, letter]
+    even = float(np.sum(-usual) - np.sum(np.log(sizes[case[case < 2]])))
+    serial = float(np.sum(usual - _NEXT_LOG[follows, letter]))
     share = np.log(sizes[case] / sizes.sum())
     if not (case == 1).any():  # words all in capitals change as lower-case ones do
         case, before = np.where(case == 0, 1, case), np.where(before == 0, 1, before)
     runs = float(np.sum(share - _CHANGE_LOG[before, case]))
-    serial = float(np.sum(_LETTER_LOG[letter] - _PAIR_LOG[follows, letter]))
     return even, runs, serial
 
 
