@@ -13,8 +13,14 @@ sets.
 
 No group is ever spelled out as pairs.  Documents with equal sets are one node.
 Within a band's bucket every node is tied to one of them only, which gives
-clusters outside of which no link can exist; clusters are searched in blocks of
-bounded size, and each block reports a tree of confirmed links.
+clusters outside of which no link can exist; each cluster reports a tree of
+confirmed links.
+
+A cluster too large for one search is first split again: sets that share most of
+their union also share one of their rarest shingles, so pages that have only a
+template in common part ways.  What stays together is searched in blocks of
+bounded size.  The blocks alone connect nearly all of a group of copies; only the
+documents left over are then held against the other blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.batches import Words, _mix, text_slices
@@ -38,6 +44,8 @@ HASHES = BANDS * ROWS
 MARGIN = 0.2
 #: A cluster is searched in blocks of at most so many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2000, 4_000_000
+#: Shingles are counted in so many slots to tell rare from common ones; those that share a slot count as equally common.
+COUNT_SLOTS = 1 << 20
 
 _SEEDS = _mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 _FACTORS, _FLIPS = (_SEEDS[:HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), (_SEEDS[HASHES:] >> np.uint64(32)).astype(np.uint32)
@@ -147,17 +155,25 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     return found.join(sizes, "cluster").select("key", "cluster", "blocks")
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, length: int, min_percent: int) -> DataFrame:
-    """``key``, ``other``: confirmed links that connect the nodes of each cluster."""
+def _with_sets(docs: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """``key``, ``cluster``, ``bits`` and ``shingles`` of the members."""
 
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             sets = shingle_sets(texts, length)
             own = [i for i, key in enumerate(rows.column("key").to_pylist()) if set_key(sets[i]) == key]
-            yield pa.RecordBatch.from_arrays([rows.column(c).take(pa.array(own, pa.int64())) for c in ("key", "cluster", "blocks", "bits")]
-                                             + [pa.array([sets[i].tobytes() for i in own], pa.binary())], ["key", "cluster", "blocks", "bits", "shingles"])
+            yield pa.RecordBatch.from_arrays([rows.column(c).take(pa.array(own, pa.int64())) for c in ("key", "cluster", "bits")]
+                                             + [pa.array([sets[i].tobytes() for i in own], pa.binary())], ["key", "cluster", "bits", "shingles"])
+
+    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["first_id"])).select("key", "cluster", "bits", "text")
+    return texts.mapInArrow(run, "key binary, cluster binary, bits binary, shingles binary")
+
+
+def _search(placed: DataFrame, min_percent: int) -> DataFrame:
+    """``key``, ``other``: confirmed links that connect the sets of each
+    ``cluster``, ``low`` and ``high``."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, {}
 
         def links() -> pa.RecordBatch:
@@ -177,14 +193,73 @@ def _confirmed(docs: DataFrame, members: DataFrame, length: int, min_percent: in
         if held:
             yield links()
 
-    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["first_id"])).select("key", "cluster", "blocks", "bits", "text")
-    sets = texts.mapInArrow(with_sets, "key binary, cluster binary, blocks int, bits binary, shingles binary")
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    partners = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != own))
-    placed = sets.withColumn("own", own).withColumn("partner", F.explode(partners)).select(
-        "cluster", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"), "key", "bits", "shingles")
-    return (placed.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "key")
-            .mapInArrow(search, "key binary, other binary"))
+    return (placed.select("cluster", "low", "high", "key", "bits", "shingles").repartition("cluster", "low", "high")
+            .sortWithinPartitions("cluster", "low", "high", "key").mapInArrow(run, "key binary, other binary"))
+
+
+def _rarest(sets: DataFrame, min_percent: int) -> DataFrame:
+    """``key``, ``n_shingles`` and, as ``bands``, the rarest shingles of each
+    set: so many that two linked sets have one of them in common."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(total, np.frombuffer(shingles.as_py(), np.uint64) % np.uint64(COUNT_SLOTS), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    slots = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(COUNT_SLOTS, np.int64)
+    common[slots["slot"]] = slots["n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column("shingles")]
+            rare = [s[np.lexsort((s, common[s % np.uint64(COUNT_SLOTS)]))][:len(s) + 1 + -min_percent * len(s) // 100].view(np.int64) for s in held]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([len(s) for s in held], pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
+                                             ["key", "n_shingles", "bands"])
+
+    return sets.select("key", "shingles").mapInArrow(run, "key binary, n_shingles long, bands array<long>")
+
+
+def _across_blocks(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Where the sets of clusters with several blocks still have to meet, given
+    the links found so far.  In each cluster the largest connected group needs no
+    more search within itself; all others meet it and each other."""
+    roots = connected(links, "key", "other").withColumnRenamed("node", "key")
+    groups = stored(sets.select("key", "cluster", "blocks").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "groups")
+    largest = groups.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster").agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("total"))
+    left_over = F.ceil(F.col("blocks") * (F.col("total") - F.col("main.n")) / F.col("total")).cast("int")
+    groups = groups.join(largest, "cluster").select("key", (F.col("root") == F.col("main.root")).alias("in_main"), left_over.alias("others"))
+    groups = groups.where("others > 0")
+    place = F.xxhash64("key")
+    own, other = F.pmod(place, F.col("blocks")).cast("int"), F.col("blocks") + F.pmod(place, F.col("others")).cast("int")
+
+    def meet(first: int | Column, count: str, own: Column) -> Column:
+        blocks = F.filter(F.sequence(F.lit(first), F.lit(first) + F.col(count) - 1), lambda b: b != own)
+        return F.transform(blocks, lambda b: F.struct(F.least(b, own).alias("low"), F.greatest(b, own).alias("high")))
+
+    places = F.when(F.col("in_main"), meet(F.col("blocks"), "others", own)).otherwise(
+        F.concat(meet(0, "blocks", other), meet(F.col("blocks"), "others", other)))
+    return sets.join(groups, "key").withColumn("place", F.explode(places)).select("cluster", "place.*", "key", "bits", "shingles")
+
+
+def _confirmed(docs: DataFrame, nodes: DataFrame, length: int, min_percent: int) -> DataFrame:
+    """``key``, ``other``: confirmed links that connect what links connect."""
+    members = stored(_clusters(nodes).join(nodes.select("key", "first_id", "bits"), "key"), "members")
+    whole = F.lit(0).alias("low"), F.lit(0).alias("high")
+    links = _search(_with_sets(docs, members.where("blocks = 1"), length).select("*", *whole), min_percent)
+    if members.where("blocks > 1").isEmpty():
+        return links
+    sets = stored(_with_sets(docs, members.where("blocks > 1"), length), "sets")
+    sets = stored(sets.drop("cluster").join(_clusters(_rarest(sets, min_percent)), "key"), "sets")
+    # Two ways to deal a cluster out to its blocks: groups that fall apart in one are joined by the other.
+    deals = F.array(*(F.struct(F.lit(-deal).alias("low"), F.pmod(F.xxhash64("key", F.lit(deal)), F.col("blocks")).cast("int").alias("high")) for deal in (1, 2)))
+    deals = F.when(F.col("blocks") > 1, deals).otherwise(F.array(F.struct(*whole)))
+    found = stored(_search(sets.withColumn("deal", F.explode(deals)).select("*", "deal.*"), min_percent), "found")
+    return links.unionByName(found).unionByName(_search(_across_blocks(sets.where("blocks > 1"), found), min_percent))
 
 
 def find_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -205,13 +280,13 @@ def find_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, min_perce
     nodes = stored(rows.where("n_shingles > 0").groupBy("key").agg(
         F.min("place").alias("place"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"),
         F.any_value("bits").alias("bits")).withColumn("first_id", F.col("place.doc_id")), "nodes")
-    members = stored(_clusters(nodes).join(nodes.select("key", "first_id", "bits"), "key"), "members")
-    links = connected(_confirmed(docs, members, length, min_percent), "key", "other").withColumnRenamed("node", "key")
+    links = connected(_confirmed(docs, nodes, length, min_percent), "key", "other").withColumnRenamed("node", "key")
     named = nodes.select("key", "place").join(links, "key", "left").withColumn("root", F.coalesce("root", "key"))
     firsts = named.groupBy("root").agg(F.min("place").alias("first"))
     named = named.join(firsts, "root").select("key", "first")
     first = F.coalesce("first", "place")
-    return rows.join(named, "key", "left").select(
+    wordless = rows.where("key IS NULL").withColumn("first", F.col("place"))
+    return rows.join(named, "key").unionByName(wordless).select(
         "doc_id", "text_hash", "n_shingles", first["doc_id"].alias("component_id"), (first == F.col("place")).alias("kept"))
 
 
