@@ -9,7 +9,7 @@ day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -112,7 +112,8 @@ def monthly_demand_plan(spark: SparkSession, root: str, cfg: ForecastConfig = DE
 
 
 def _daily_stock(inv: Inventory) -> DataFrame:
-    """``stock_history`` with ``receipt_lines``, the day's receipt rows."""
+    """``stock_history`` with ``receipt_lines`` and ``issue_lines``, the day's
+    receipt and issue rows."""
     rows = None
     for name in LEDGERS:
         one = inv.ledger(name).select("part_id", F.col("txn_date").alias("day"), "original_qty", F.lit(name).alias("ledger"))
@@ -120,18 +121,49 @@ def _daily_stock(inv: Inventory) -> DataFrame:
     names = {"issued": "issues", "received": "receipts", "adjusted": "adjustments"}
     days = zero_fill(rows.groupBy("part_id", "day").agg(
         *[F.sum(F.when(F.col("ledger") == ledger, F.col("original_qty"))).alias(c) for c, ledger in names.items()],
-        F.count_if(F.col("ledger") == "receipts").alias("receipt_lines")), list(names))
+        F.count_if(F.col("ledger") == "receipts").alias("receipt_lines"), F.count_if(F.col("ledger") == "issues").alias("issue_lines")), list(names))
     change = F.col("received") - F.col("issued") + F.col("adjusted")
     later = Window.partitionBy("part_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     closing = F.col("on_hand_qty") - F.coalesce(F.sum(change).over(later), F.lit(0))
     return days.join(inv.on_hand.select("part_id", "on_hand_qty"), "part_id").withColumn("closing_qty", closing).select(
-        "part_id", "day", *names, (F.col("closing_qty") - change).alias("opening_qty"), "closing_qty", "receipt_lines")
+        "part_id", "day", *names, (F.col("closing_qty") - change).alias("opening_qty"), "closing_qty", "receipt_lines", "issue_lines")
 
 
 def stock_history(spark: SparkSession, root: str) -> DataFrame:
     """Each part's stock before and after every day with movements, counted
     back from the current snapshot."""
-    return _daily_stock(Inventory(spark, root)).drop("receipt_lines")
+    return _daily_stock(Inventory(spark, root)).drop("receipt_lines", "issue_lines")
+
+
+def lost_demand(spark: SparkSession, root: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per part and year: days that began without stock and had no issue, and
+    what the part would have sold had it run at the same rate on those days too.
+    A forecast takes such days for a lack of demand.
+
+    Stock only changes on days with movements, so each of them stands for the
+    days up to the next; no calendar is laid out.
+    """
+    by_day = Window.partitionBy("part_id").orderBy("day")
+    history = _daily_stock(Inventory(spark, root)).withColumn("next", F.lead("day").over(by_day)).withColumn("first", F.row_number().over(by_day) == 1)
+
+    def in_year(year: int) -> Column:
+        before, end = F.lit(f"{year - 1}-12-31").cast("date"), F.lit(f"{year}-12-31").cast("date")
+
+        def days(after: Column, until: Column) -> Column:
+            return F.greatest(F.datediff(F.least(until, end), F.greatest(after, before)), F.lit(0))
+
+        this = F.year("day") == year
+        empty = F.when(F.col("closing_qty") <= 0, days(F.col("day"), F.coalesce("next", end))).otherwise(0)
+        empty += F.when(F.col("first") & (F.col("opening_qty") <= 0), days(before, F.col("day"))).otherwise(0)
+        empty -= F.when(this & (F.col("opening_qty") <= 0) & (F.col("issue_lines") > 0), 1).otherwise(0)
+        return F.struct(F.lit(year).alias("year"), F.datediff(end, before).alias("year_days"), empty.cast("bigint").alias("out_days"),
+                        F.when(this, F.col("issued")).otherwise(0).alias("issued"))
+
+    years = F.filter(F.array(*map(in_year, cfg.years)), lambda y: F.col("first") | (y["out_days"] != 0) | (y["issued"] != 0))
+    totals = (history.where("day IS NOT NULL").select("part_id", F.explode(years).alias("y")).select("part_id", "y.*")
+              .groupBy("part_id", "year", "year_days").agg(F.sum("out_days").alias("out_days"), F.sum("issued").alias("issued")))
+    full = F.try_divide((F.col("issued") * F.col("year_days")).cast("double"), (F.col("year_days") - F.col("out_days")).cast("double"))
+    return totals.select("part_id", "year", "out_days", "issued", full.alias("full_demand"), (full - F.col("issued")).alias("lost_qty"))
 
 
 def receipt_lead_time(spark: SparkSession, root: str) -> DataFrame:
@@ -219,6 +251,18 @@ WINDOW upto AS (PARTITION BY d.part_id ORDER BY d.day)"""
 
 STOCK_HISTORY_SQL = f"SELECT * EXCLUDE (receipt_lines) FROM ({_DAILY_STOCK_SQL}) s"
 
+LOST_DEMAND_SQL = f"""
+WITH history AS ({_DAILY_STOCK_SQL}),
+firsts AS (SELECT part_id, arg_min(opening_qty, day) AS opening_qty FROM history GROUP BY part_id),
+calendar AS (SELECT part_id, opening_qty, CAST(d AS DATE) AS today FROM firsts, generate_series(DATE '2017-01-01', DATE '2021-12-31', INTERVAL 1 DAY) g(d)),
+starts AS (SELECT c.part_id, c.today, coalesce(h.closing_qty, c.opening_qty) AS stock FROM calendar c ASOF LEFT JOIN history h ON h.part_id = c.part_id AND h.day < c.today),
+sold AS (SELECT part_id, txn_date, sum(original_qty) AS qty FROM ic_issues GROUP BY ALL),
+years AS (SELECT s.part_id, CAST(year(today) AS INT) AS year, count(*) AS days, count(*) FILTER (stock <= 0 AND i.part_id IS NULL) AS out_days,
+                 CAST(coalesce(sum(qty), 0) AS BIGINT) AS issued
+          FROM starts s LEFT JOIN sold i ON i.part_id = s.part_id AND i.txn_date = s.today GROUP BY ALL)
+SELECT part_id, year, out_days, issued, CAST(issued * days AS DOUBLE) / nullif(days - out_days, 0) AS full_demand,
+       CAST(issued * days AS DOUBLE) / nullif(days - out_days, 0) - issued AS lost_qty FROM years"""
+
 RECEIPT_LEAD_TIME_SQL = f"""
 WITH history AS ({_DAILY_STOCK_SQL}),
 waits AS (

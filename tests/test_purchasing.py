@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -65,3 +66,12 @@ def test_months_share_the_bounds(spark, root):
 
 def test_lead_times_come_from_cited_orders(spark, root):
     assert rows(purchasing.receipt_lead_time(spark, root), "vendor_id") == [("V1", 0, 0, None, 2, 382.5, 761)]
+
+
+def test_demand_lost_while_out_of_stock(spark, scratch_dir):
+    """Out from 20 October to the year's end, which are 73 days, but for one on which the last units left."""
+    issues = [move("P", "2021-10-19", 10), move("P", "2021-12-01", 20, entry_no=2)]
+    folder = write_tables(spark, os.path.join(scratch_dir, "lost"), issues=issues, on_hand=[stock("P", -20), stock("Unmoved", 0)])
+    found = rows(purchasing.lost_demand(spark, folder), "year")
+    assert [r[:4] for r in found] == [("P", y, 0, 0) for y in range(2017, 2021)] + [("P", 2021, 72, 30)]
+    assert found[4][4:] == pytest.approx((30 * 365 / 293, 30 * 72 / 293))
