@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.stored import stored
 
 
-def _summary(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _with_least(links: DataFrame) -> DataFrame:
+    """The distinct links with the smallest ``b`` of their ``a``, from one shuffle."""
+    return links.repartition("a").distinct().withColumn("least", F.min("b").over(Window.partitionBy("a")))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def connected(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -18,21 +23,15 @@ def connected(links: DataFrame, a: str, b: str) -> DataFrame:
 
     Every round hangs the larger neighbours of each node, then the smaller
     ones, on the smallest of them, which halves paths rather than walking them.
-    A node with very many links is never gathered: its smallest neighbour is an
-    aggregate, joined back to the links.
+    It ends when every node has either one neighbour, a smaller one, or larger
+    ones only.  Each half of a round is one shuffle, and no round makes more links
+    than it was given.
     """
-    now = stored(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct(), "links")
-    state = _summary(now)
-    while state[0]:
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-        large = stored(large, "links")
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("x"))
-        now = stored(small.select(F.col("x.a").alias("a"), F.col("x.least").alias("b")).where("a != b").distinct(), "links")
-        before, state = state, _summary(now)
-        if state == before:
-            break
-    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    now, unfinished = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b"), True
+    while unfinished:
+        large = _with_least(_both_ways(now)).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
+        small = _with_least(large).select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
+        now = stored(small, "links")
+        nodes = _both_ways(now).groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"))
+        unfinished = nodes.where("least < a AND least != most").count()
+    return nodes.select(F.col("a").alias("node"), F.least("least", "a").alias("root"))

@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.batches import Words, _mix, text_slices
@@ -146,9 +146,8 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
 def _clusters(nodes: DataFrame) -> DataFrame:
     """``key``, ``cluster``, ``blocks`` of the nodes that share a bucket."""
     buckets = nodes.select("key", F.explode("bands").alias("band"))
-    heads = (buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("key", "band").alias("order"), "key")).alias("head"), F.count("*").alias("n"))
-             .where("n > 1").select("band", F.col("head.key").alias("head")))
-    ties = buckets.join(heads, "band").where("key != head").select("key", "head").distinct()
+    head = F.min(F.struct(F.xxhash64("key", "band").alias("order"), "key")).over(Window.partitionBy("band"))["key"]
+    ties = buckets.withColumn("head", head).where("key != head").select("key", "head")
     found = connected(ties, "key", "head").select(F.col("node").alias("key"), F.col("root").alias("cluster"))
     found = stored(found.join(nodes.select("key", "n_shingles"), "key"), "clusters")
     sizes = found.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
