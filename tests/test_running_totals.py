@@ -37,3 +37,14 @@ def test_totals_are_folded_as_batches_arrive(spark, tmp_path, monkeypatch):
     assert totals == {("P-A", 2021): (11111, 5), **{(f"P-{n}", 2020): (1, 1) for n in range(5)}}
     read = {f.split("/out/")[1].rpartition("/")[0] for f in aggregates._changes(spark, out, spark.read.parquet(f"{out}/totals/before=4").drop("batch_id").schema).inputFiles()}
     assert "totals/before=4" in read and spark.read.parquet(f"{out}/totals/before=4").count() == 5
+
+
+def test_state_is_kept_on_disk(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    spark.createDataFrame([move("P-A", "2021-01-01", 5)] * 2, LEDGER_SCHEMA).write.parquet(source)
+    query = aggregates.start_stock_forecast(spark, source, source, out, f"{out}-progress")
+    query.awaitTermination()
+    stores = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert stores and all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in stores)
+    assert [r["sale_2021"] for r in aggregates.current_yearly_demand(spark, out).collect()] == [5]
+    assert all(spark.conf.get(key, None) is None for key in aggregates.STATE_SETTINGS)
